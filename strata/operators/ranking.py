@@ -11,6 +11,9 @@ smaller (or larger) value using only distributed steps:
 3. per-partition totals (one row per partition) become offsets through a
    broadcast join;
 4. rows pick up their value's count with an equi-join on the value.
+
+A histogram whose measured size is small is ranked with one window over it
+instead, which needs no checkpoint.
 """
 
 from __future__ import annotations
@@ -22,15 +25,27 @@ from strata.operators.model import bounded_broadcast
 from strata.session import ensure_checkpoint_dir
 
 
+#: Histograms with at most this many distinct values are ranked in one small
+#: window; larger ones take the distributed path.
+SMALL_HISTOGRAM_ROWS = 200_000
+
+
 def value_counts_below(df: DataFrame, col: str, descending: bool = False,
                        num_partitions: int | None = None) -> DataFrame:
     """Distinct non-NULL values of ``col`` with ``below`` = rows holding a
-    strictly smaller value (strictly larger with ``descending``)."""
+    strictly smaller value (strictly larger with ``descending``).
+
+    The histogram's size is measured first: up to ``SMALL_HISTOGRAM_ROWS``
+    distinct values are ranked with one window over the histogram (its size
+    is that proven bound); beyond it the range-partitioned path runs."""
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = F.col(col).desc() if descending else F.col(col).asc()
     hist = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("__n"))
+    if hist.limit(SMALL_HISTOGRAM_ROWS + 1).count() <= SMALL_HISTOGRAM_ROWS:
+        before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return hist.select(col, F.coalesce(F.sum("__n").over(before), F.lit(0)).cast("long").alias("below"))
+    ensure_checkpoint_dir(spark)
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = hist.repartitionByRange(parts, order).sortWithinPartitions(order)
     pinned = ranged.withColumn("__part", F.spark_partition_id()).checkpoint(eager=True)
     within = Window.partitionBy("__part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

@@ -69,22 +69,25 @@ def load_bronze_table(lines: DataFrame, table: str, warehouse: Warehouse,
     """Parse one table's extract lines once, quarantine the rejects and replace
     the bronze table with the accepted rows.
 
-    The parsed lines are staged once, so accepted rows and rejects come from
-    the same pass.  With more than ``max_errors`` rejects (``None``: no
-    limit) the table is not touched and ``LoadError`` is raised; the rejects
-    are still quarantined so they can be inspected."""
+    The parsed lines are staged in one pass that also counts the rejects (an
+    observation on the write), and both the bronze table and the quarantine
+    are published from that staged data.  With more than ``max_errors``
+    rejects (``None``: no limit) the table is not touched and ``LoadError``
+    is raised; the rejects are still quarantined so they can be inspected."""
     start = time.monotonic()
     parsed = extracts.parse_extract_lines(lines, table)
-    staged, _ = warehouse.stage("bronze", f"{table}__parsed", parsed)
-    rejects = extracts.rejected_lines(staged, table).drop("table_name")
-    rejected = rejects.count()
-    warehouse.replace("bronze", f"{REJECTS_TABLE}/table_name={table}", rejects, register=False)
+    staging = f"{table}__parsed"
+    staged, counts = warehouse.stage("bronze", staging, parsed,
+                                     extra={"rejected": F.count_if(F.col(extracts.REJECT_REASON).isNotNull())})
+    rejected = int(counts["rejected"])
+    warehouse.publish("bronze", f"{REJECTS_TABLE}/table_name={table}",
+                      extracts.rejected_lines(staged, table).drop("table_name"), register=False, drop=False)
     if max_errors is not None and rejected > max_errors:
-        warehouse.drop_staging("bronze", f"{table}__parsed")
+        warehouse.drop_staging("bronze", staging)
         raise LoadError(table, f"{rejected} rejected lines exceed max_errors={max_errors}", [])
-    result = warehouse.replace("bronze", table, extracts.accepted_rows(staged, table))
-    warehouse.drop_staging("bronze", f"{table}__parsed")
-    return {"table_name": table, "rows_loaded": result.rows, "rows_rejected": rejected,
+    warehouse.publish("bronze", table, extracts.accepted_rows(staged, table), drop=False)
+    warehouse.drop_staging("bronze", staging)
+    return {"table_name": table, "rows_loaded": int(counts["rows"]) - rejected, "rows_rejected": rejected,
             "seconds": time.monotonic() - start}
 
 

@@ -21,6 +21,7 @@ from strata.operators.model import bounded_broadcast
 from strata.operators.ranking import count_below
 from strata.plans.gold import GOLD_CTES, GoldModel
 from strata.plans.silver import SILVER_CTES
+from strata.session import ensure_checkpoint_dir
 
 #: Day that ages, recency and customer lifetimes are measured to.
 REPORT_DATE = _dt.date(2025, 1, 1)
@@ -143,6 +144,10 @@ def rfm_segments(gold: GoldModel, report_date: _dt.date = REPORT_DATE, bins: int
                         F.datediff(F.lit(report_date), F.max("order_date")).cast("int").alias("recency_days"),
                         F.countDistinct("order_number").alias("frequency"),
                         F.coalesce(_sum_long("sales_amount"), F.lit(0).cast("long")).alias("monetary")))
+    # The three ranks and the customer count all read this aggregate; pin it
+    # once (a reliable checkpoint) instead of recomputing the fact for each.
+    ensure_checkpoint_dir(per_customer.sparkSession)
+    per_customer = per_customer.checkpoint(eager=True)
     n = per_customer.count()
     scored = count_below(per_customer, "recency_days", "__r", descending=True)
     scored = count_below(scored, "frequency", "__f")

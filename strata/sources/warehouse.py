@@ -87,35 +87,40 @@ class Warehouse:
         return self.spark.read.parquet(self.path(layer, name))
 
     # -- writes --------------------------------------------------------------
-    def stage(self, layer: str, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> tuple[DataFrame, int]:
-        """Write ``df`` to this run's staging folder; return the staged data and its row count."""
-        obs = Observation(f"rows_{layer}_{name}_{self.run}".replace("-", "_"))
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+    def stage(self, layer: str, name: str, df: DataFrame, partition_by: Sequence[str] = (),
+              extra: dict | None = None) -> tuple[DataFrame, dict]:
+        """Write ``df`` to this run's staging folder; return the staged data and
+        the metrics observed on the write (``rows`` and any ``extra`` aggregates)."""
+        obs = Observation(f"rows_{layer}_{name}_{self.run}".replace("-", "_").replace("/", "_").replace("=", "_"))
+        metrics = [F.count(F.lit(1)).alias("rows")] + [agg.alias(k) for k, agg in (extra or {}).items()]
+        writer = df.observe(obs, *metrics).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         staged = self._staging_path(layer, name)
         writer.parquet(staged)
-        return self.spark.read.parquet(staged), int(obs.get["rows"])
+        return self.spark.read.parquet(staged), dict(obs.get)
 
     def publish(self, layer: str, name: str, staged: DataFrame, partition_by: Sequence[str] = (),
-                register: bool = True) -> None:
-        """Overwrite the table from already staged data and drop the staging folder."""
+                register: bool = True, drop: bool = True) -> None:
+        """Overwrite the table from already staged data (and, with ``drop``, remove
+        that data's staging folder, named like the table)."""
         writer = staged.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, name))
         if register:
             self._register(layer, name)
-        self.drop_staging(layer, name)
+        if drop:
+            self.drop_staging(layer, name)
 
     def replace(self, layer: str, name: str, df: DataFrame, partition_by: Sequence[str] = (),
                 register: bool = True) -> WriteResult:
         """Replace all rows of a table: stage, then overwrite.  Re-running on the
         same input leaves the same table."""
         start = time.monotonic()
-        staged, rows = self.stage(layer, name, df, partition_by)
+        staged, metrics = self.stage(layer, name, df, partition_by)
         self.publish(layer, name, staged, partition_by, register)
-        return WriteResult(layer, name, rows, time.monotonic() - start)
+        return WriteResult(layer, name, int(metrics["rows"]), time.monotonic() - start)
 
     def drop_staging(self, layer: str, name: str) -> None:
         # Only this run's own staging folder is ever removed.

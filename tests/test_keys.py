@@ -48,7 +48,10 @@ def test_key_assignment_has_no_single_partition_exchange(spark):
     assert "SinglePartition" not in plan.split("Scan ExistingRDD")[0].replace("BroadcastExchange", "")
 
 
-def test_count_below_matches_rank(spark):
+@pytest.mark.parametrize("small", [200_000, 2])
+def test_count_below_matches_rank(spark, monkeypatch, small):
+    from strata.operators import ranking
+    monkeypatch.setattr(ranking, "SMALL_HISTOGRAM_ROWS", small)
     rnd = random.Random(3)
     df = spark.createDataFrame([(i, rnd.choice([None, 1, 2, 2, 3, 9])) for i in range(300)], "id int, v int")
     got = {r.id: r.w for r in count_below(df, "v", "w").collect()}
