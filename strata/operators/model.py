@@ -34,7 +34,9 @@ def bounded_broadcast(df: DataFrame, max_rows: int | None = None, known_rows: in
     it the plain DataFrame is returned and the join shuffles.
     """
     limit = broadcast_row_limit(df) if max_rows is None else max_rows
-    rows = known_rows if known_rows is not None else df.limit(limit + 1).count()
+    # A plain count is a distributed partial aggregate; counting a limit would
+    # funnel up to ``limit`` rows per partition into a single task.
+    rows = known_rows if known_rows is not None else df.count()
     return F.broadcast(df) if rows <= limit else df
 
 

@@ -41,7 +41,7 @@ def value_counts_below(df: DataFrame, col: str, descending: bool = False,
     spark = df.sparkSession
     order = F.col(col).desc() if descending else F.col(col).asc()
     hist = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("__n"))
-    if hist.limit(SMALL_HISTOGRAM_ROWS + 1).count() <= SMALL_HISTOGRAM_ROWS:
+    if hist.count() <= SMALL_HISTOGRAM_ROWS:
         before = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         return hist.select(col, F.coalesce(F.sum("__n").over(before), F.lit(0)).cast("long").alias("below"))
     ensure_checkpoint_dir(spark)

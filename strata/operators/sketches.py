@@ -61,7 +61,7 @@ def misra_gries(df: DataFrame, key: str, k: int) -> DataFrame:
     schema = f"{key} {values.schema[key].dataType.simpleString()}, count long"
     partial = values.mapInPandas(_summariser(k, key), schema)
     merged = partial.groupBy(key).agg(F.sum("count").alias("count"))
-    floor_row = merged.orderBy(F.col("count").desc()).limit(k + 1).agg(
-        F.count(F.lit(1)).alias("n"), F.min("count").alias("low")).first()
-    floor = int(floor_row["low"]) if floor_row["n"] == k + 1 else 0
+    # The k + 1 largest sums (a top-k per partition, then merged): k + 1 numbers.
+    top = [r[0] for r in merged.select("count").orderBy(F.col("count").desc()).limit(k + 1).collect()]
+    floor = int(top[-1]) if len(top) == k + 1 else 0
     return merged.select(key, (F.col("count") - F.lit(floor)).alias("count")).filter(F.col("count") > 0)
