@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import amounts, codes, dates, text
+from strata.operators.sequence import with_neighbours
 from strata.schemas import LOAD_TIMESTAMP
 
 
@@ -77,13 +78,17 @@ def truncate_to_date(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.withColumns({c: F.col(c).cast("date") for c in cols})
 
 
-def derive_validity(df: DataFrame, keys: Sequence[Column | str], start: str, end: str,
-                    tiebreak: Sequence[str] = ()) -> DataFrame:
-    """Set ``end`` to the day before the next version's start within each key,
-    NULL for the key's last version.  Versions are ordered by ``start`` and
-    then ``tiebreak``, NULLs first; the incoming ``end`` is ignored."""
-    w = Window.partitionBy(*keys).orderBy(*[_asc(c) for c in [start, *tiebreak]])
-    return df.withColumn(end, F.date_sub(F.lead(F.col(start), 1).over(w).cast("date"), 1))
+def derive_validity(df: DataFrame, group: Column, start: str, end: str, tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Set ``end`` to the day before the next version's start within ``group``,
+    NULL for the group's last version.  Versions are ordered by ``start`` and
+    then ``tiebreak``, NULLs first; the incoming ``end`` is ignored.
+
+    The next version comes from a join on global positions
+    (``with_neighbours``), not a per-group window, so a group with a huge
+    number of versions is spread over many tasks."""
+    out = with_neighbours(df, group, [start, *tiebreak], [start])
+    return (out.withColumn(end, F.date_sub(F.col(f"__next_{start}").cast("date"), 1))
+            .drop(f"__next_{start}", f"__prev_{start}"))
 
 
 def parse_int_dates(df: DataFrame, cols: Iterable[str], on_invalid: str = "error") -> DataFrame:

@@ -13,14 +13,15 @@ from __future__ import annotations
 import datetime as _dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import amounts, codes, dates
 from strata.functions.text import has_leading_space, has_trailing_space, is_blank, match_key
 from strata.operators import model
+from strata.operators.sequence import with_neighbours
 from strata.plans.gold import GOLD_CTES, GoldModel
-from strata.plans.silver import SILVER_CTES
+from strata.plans.silver import SILVER_CTES, VERSION_TIEBREAK
 from strata.schemas import BRONZE, TABLE_ORDER
 
 #: String columns of each source table, profiled by ``bronze_padding_profile``.
@@ -139,21 +140,21 @@ def product_cost_history(bronze_products: DataFrame) -> DataFrame:
     """Each product version with its position, derived validity and cost change.
 
     Versions are grouped by the raw key (ignoring case and trailing spaces)
-    and ordered exactly as the silver validity window orders them; the other
-    columns follow the silver rules."""
-    order = [F.col(c).asc_nulls_first() for c in
-             ("prd_start_dt", "prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_end_dt")]
-    w = Window.partitionBy(match_key("prd_key")).orderBy(*order)
-    cost = F.coalesce(F.col("prd_cost"), F.lit(0))
-    return bronze_products.select(
+    and ordered exactly as the silver validity step orders them; neighbours
+    come from global positions (``with_neighbours``), not a per-key window.
+    The other columns follow the silver rules."""
+    costed = bronze_products.withColumn("__cost", F.coalesce(F.col("prd_cost"), F.lit(0)))
+    out = with_neighbours(costed, match_key("prd_key"), ["prd_start_dt", *VERSION_TIEBREAK],
+                          ["prd_start_dt", "__cost"], rank="version")
+    return out.select(
         "prd_id",
         F.replace(F.substring("prd_key", 1, 5), F.lit("-"), F.lit("_")).alias("prd_cat_id"),
         F.substring(F.rtrim("prd_key"), 7, 1 << 30).alias("prd_key"),
-        F.row_number().over(w).cast("int").alias("version"),
+        F.col("version").cast("int"),
         F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
-        F.date_sub(F.lead("prd_start_dt").over(w).cast("date"), 1).alias("prd_end_dt"),
-        cost.cast("int").alias("prd_cost"),
-        (cost - F.lag(cost).over(w)).cast("int").alias("cost_change"))
+        F.date_sub(F.col("__next_prd_start_dt").cast("date"), 1).alias("prd_end_dt"),
+        F.col("__cost").cast("int").alias("prd_cost"),
+        (F.col("__cost") - F.col("__prev___cost")).cast("int").alias("cost_change"))
 
 
 def product_category_orphans(products: DataFrame, categories: DataFrame) -> DataFrame:

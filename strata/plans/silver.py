@@ -22,6 +22,9 @@ from strata.operators import cleanse
 from strata.schemas import SILVER
 from strata.sources.tables import read_source
 
+#: Order of product versions after the start: version id, then the other raw columns.
+VERSION_TIEBREAK = ["prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"]
+
 #: Load time used by the published example runs and the reference SQL.
 EXAMPLE_AS_OF = _dt.datetime(2025, 1, 1, 12, 0, 0)
 
@@ -62,9 +65,8 @@ def silver_products(bronze: DataFrame, as_of: _dt.datetime | None = None) -> Dat
     end date is ignored.
     """
     as_of = resolve_as_of(as_of)
-    df = cleanse.derive_validity(
-        bronze, [match_key("prd_key")], "prd_start_dt", "prd_end_dt",
-        tiebreak=["prd_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_end_dt"])
+    df = cleanse.derive_validity(bronze, match_key("prd_key"), "prd_start_dt", "prd_end_dt",
+                                 tiebreak=VERSION_TIEBREAK)
     df = cleanse.split_composite_key(df.withColumnRenamed("prd_key", "__raw_key"), "__raw_key", "prd_cat_id", "prd_key")
     df = cleanse.fill_nulls(df, {"prd_cost": 0})
     df = cleanse.map_code_columns(df, {"prd_line": codes.PRODUCT_LINE}, trim=True)
