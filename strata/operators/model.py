@@ -52,27 +52,54 @@ def current_rows(df: DataFrame, end: str) -> DataFrame:
     return df.filter(F.col(end).isNull())
 
 
+def spread_null_key(df: DataFrame, key: Column, name: str) -> DataFrame:
+    """Add join key ``name`` and NULL flag ``name__null`` for ``key``.
+
+    A NULL key never matches, but in a shuffle join every NULL would hash to
+    the same partition.  NULL keys are therefore replaced by a hash of the
+    row (a deterministic value, so recomputation after a lost task gives the
+    same rows) and flagged; the lookup side's flag is always false, so the
+    flag keeps them from matching."""
+    salt = F.xxhash64(*[F.col(c) for c in df.columns]).cast("string")
+    return df.withColumns({
+        name: F.when(key.isNull(), salt).otherwise(key.cast("string")),
+        f"{name}__null": key.isNull(),
+    })
+
+
+def _lookup_side(df: DataFrame, key: Column, name: str, cols: Sequence[tuple[str, str]]) -> DataFrame:
+    return (df.select(key.cast("string").alias(name), *[F.col(c).alias(a) for c, a in cols])
+            .filter(F.col(name).isNotNull()).withColumn(f"{name}__null", F.lit(False)))
+
+
+def _join_condition(left: str, right: str) -> Column:
+    return (F.col(left) == F.col(right)) & (F.col(f"{left}__null") == F.col(f"{right}__null"))
+
+
 def enrich(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str,
            columns: Sequence[str], string_key: bool = True, prefix: str = "__r_",
            broadcast_lookup: bool = False, key_column: str | None = None) -> DataFrame:
     """Left-join attributes of ``lookup`` onto ``df``; unmatched rows keep NULLs
     and a key matching several lookup rows multiplies the row.
 
-    ``key_column`` names a precomputed comparison key on ``df`` (so several
-    enrichments on the same key reuse one partitioning).
+    ``key_column`` names a join key already added to ``df`` with
+    ``spread_null_key`` (so several enrichments on the same key reuse one
+    partitioning); otherwise the key is derived from ``left_key``.
     """
-    lk = F.col(key_column) if key_column else (match_key(left_key) if string_key else F.col(left_key))
     rk = match_key(right_key) if string_key else F.col(right_key)
-    right = lookup.select(rk.alias(f"{prefix}key"), *[F.col(c).alias(f"{prefix}{c}") for c in columns])
-    right = right.filter(F.col(f"{prefix}key").isNotNull())
+    right = _lookup_side(lookup, rk, f"{prefix}key", [(c, f"{prefix}{c}") for c in columns])
     if broadcast_lookup:
         right = bounded_broadcast(right)
-    left = df if key_column else df.withColumn(f"{prefix}lkey", lk)
-    lcol = F.col(key_column) if key_column else F.col(f"{prefix}lkey")
-    joined = left.join(right, lcol == F.col(f"{prefix}key"), "left")
-    out = joined.drop(f"{prefix}key")
+    if key_column:
+        left, lname = df, key_column
+    else:
+        lk = match_key(left_key) if string_key else F.col(left_key)
+        lname = f"{prefix}lkey"
+        left = spread_null_key(df, lk, lname)
+    joined = left.join(right, _join_condition(lname, f"{prefix}key"), "left")
+    out = joined.drop(f"{prefix}key", f"{prefix}key__null")
     if not key_column:
-        out = out.drop(f"{prefix}lkey")
+        out = out.drop(lname, f"{lname}__null")
     return out.withColumnsRenamed({f"{prefix}{c}": c for c in columns})
 
 
@@ -82,11 +109,13 @@ def lookup_surrogate_key(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key
 
     Only the natural and surrogate key of the dimension travel; the dimension
     is broadcast when ``dim_rows`` (or its measured count) is within the
-    broadcast limit.
+    broadcast limit.  Otherwise the join shuffles: NULL natural keys are
+    spread over partitions (``spread_null_key``) and adaptive execution
+    splits the partitions of hot keys.
     """
     lk = match_key(fact_key) if string_key else F.col(fact_key)
     rk = match_key(dim_key) if string_key else F.col(dim_key)
-    right = dim.select(rk.alias("__dkey"), F.col(key)).filter(F.col("__dkey").isNotNull())
-    right = bounded_broadcast(right, known_rows=dim_rows)
-    left = fact.withColumn("__fkey", lk)
-    return left.join(right, F.col("__fkey") == F.col("__dkey"), "left").drop("__fkey", "__dkey")
+    right = bounded_broadcast(_lookup_side(dim, rk, "__dkey", [(key, key)]), known_rows=dim_rows)
+    left = spread_null_key(fact, lk, "__fkey")
+    return (left.join(right, _join_condition("__fkey", "__dkey"), "left")
+            .drop("__fkey", "__fkey__null", "__dkey", "__dkey__null"))

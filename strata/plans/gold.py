@@ -39,7 +39,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     location rows are shuffled for it.  ERP ids are not unique, so a customer
     can appear on several rows; each gets its own surrogate key.
     """
-    cust = customers.withColumn("__ckey", match_key("cst_key"))
+    cust = model.spread_null_key(customers, match_key("cst_key"), "__ckey")
     with_demo = model.enrich(cust, demographics, "cst_key", "cid", ["bdate", "gen"], key_column="__ckey",
                              prefix="__d_")
     with_loc = model.enrich(with_demo, locations, "cst_key", "cid", ["country"], key_column="__ckey", prefix="__l_")
