@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import approx, audits, checks, loads, reports
 from strata.plans.gold import GoldModel, build_gold_model
-from strata.plans.silver import EXAMPLE_AS_OF, SILVER_TRANSFORMS
+from strata.plans.silver import EXAMPLE_AS_OF, SILVER_TRANSFORMS, silver_from_sources
 from strata.schemas import BRONZE, SILVER
 from strata.sources import extracts
 from strata.sources.tables import read_extract_lines, read_source, read_sources
@@ -24,7 +24,7 @@ AS_OF = EXAMPLE_AS_OF
 
 
 def _silver(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    return {t: fn(read_source(spark, folder, t), AS_OF) for t, fn in SILVER_TRANSFORMS.items()}
+    return silver_from_sources(spark, folder, AS_OF)
 
 
 def _gold(spark: SparkSession, folder: str) -> GoldModel:
@@ -254,6 +254,7 @@ top_products_per_category = _gold_report(reports.top_products_per_category)
 sales_by_country_year = _gold_report(reports.sales_by_country_year)
 order_summary = _gold_report(reports.order_summary)
 category_sales_forecast = _gold_report(reports.category_sales_forecast)
+customer_segments = _gold_report(reports.customer_segments)
 
 
 def shipping_lead_times(spark: SparkSession, folder: str) -> DataFrame:

@@ -112,6 +112,12 @@ def load_bronze(lines: DataFrame, warehouse: Warehouse, max_errors: int | None =
     return _audit_frame(warehouse.spark, audit, BRONZE_AUDIT)
 
 
+def load_bronze_files(spark: SparkSession, extract_dir: str, warehouse: Warehouse,
+                      max_errors: int | None = DEFAULT_MAX_ERRORS, on_error: str = "raise") -> DataFrame:
+    """``load_bronze`` from the CSV extract files under ``extract_dir``."""
+    return load_bronze(extracts.read_extract_files(spark, extract_dir), warehouse, max_errors, on_error)
+
+
 def extract_rejects(lines: DataFrame) -> DataFrame:
     """Every rejected extract line with its table and reason."""
     return extracts.all_rejected_lines(lines)

@@ -160,6 +160,30 @@ def rfm_segments(gold: GoldModel, report_date: _dt.date = REPORT_DATE, bins: int
                          score("__r").alias("r_score"), score("__f").alias("f_score"), score("__m").alias("m_score"))
 
 
+#: Spending above which a long-standing customer is a VIP, and the lifespan
+#: in months that makes a customer long-standing.
+VIP_SPENDING = 5000
+LONG_STANDING_MONTHS = 12
+
+
+def customer_segments(gold: GoldModel, vip_spending: int = VIP_SPENDING,
+                      long_standing_months: int = LONG_STANDING_MONTHS) -> DataFrame:
+    """Customers grouped by spending and lifespan: 'VIP' (long-standing, spent
+    more than ``vip_spending``), 'Regular' (long-standing, spent less) and
+    'New' (lifespan under ``long_standing_months`` or no dated order), with
+    customers and sales per segment."""
+    per_customer = (gold.fact_sales.filter(F.col("customer_key").isNotNull())
+                    .groupBy("customer_key").agg(
+                        _sum_long("sales_amount").alias("sales"),
+                        (month_index(F.max("order_date")) - month_index(F.min("order_date"))).alias("lifespan")))
+    spent = F.coalesce(F.col("sales"), F.lit(0))
+    long_standing = F.coalesce(F.col("lifespan") >= long_standing_months, F.lit(False))
+    segment = (F.when(long_standing & (spent > vip_spending), F.lit("VIP"))
+               .when(long_standing, F.lit("Regular")).otherwise(F.lit("New")))
+    return per_customer.groupBy(segment.alias("segment")).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("sales").alias("total_sales"))
+
+
 # ----- product reports -------------------------------------------------------
 
 def product_report(gold: GoldModel) -> DataFrame:
@@ -548,3 +572,13 @@ SELECT a.product AS product_a, b.product AS product_b, CAST(count(*) AS BIGINT)
        count(*)::DOUBLE / (SELECT n FROM n) AS support
 FROM items a JOIN items b ON a.ord = b.ord AND a.product < b.product
 GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+CUSTOMER_SEGMENTS_SQL = _gold("""
+SELECT CASE WHEN lifespan >= 12 AND coalesce(sales, 0) > 5000 THEN 'VIP'
+            WHEN lifespan >= 12 THEN 'Regular' ELSE 'New' END AS segment,
+       CAST(count(*) AS BIGINT) AS customers, CAST(sum(sales) AS BIGINT) AS total_sales
+FROM (SELECT customer_key, sum(sales_amount) AS sales,
+             (year(max(order_date)) * 12 + month(max(order_date)))
+             - (year(min(order_date)) * 12 + month(min(order_date))) AS lifespan
+      FROM g_sales WHERE customer_key IS NOT NULL GROUP BY customer_key) c
+GROUP BY 1""")

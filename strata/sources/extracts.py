@@ -128,13 +128,21 @@ def all_rejected_lines(lines: DataFrame) -> DataFrame:
                   [rejected_lines(parse_extract_lines(lines, t), t) for t in EXTRACT_STEMS])
 
 
+def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Typed load of one table's extract files under ``path``: the parsed
+    lines with ``reject_reason`` (split with ``accepted_rows`` and
+    ``rejected_lines``)."""
+    return parse_extract_lines(read_extract_files(spark, path), table)
+
+
 def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
     """Read extract files as lines with their file name and line number.
 
     Each file is read whole by one task (line numbers need the file's
     order), so many moderate files parallelise and a single huge file does
     not; extracts are delivered as many files."""
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.csv").load(path).select("path", "content"))
     text = F.decode(F.col("content"), "UTF-8")
     lines = files.select(F.col("path").alias("file_name"),
                          F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"))

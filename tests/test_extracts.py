@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from strata.sources import extracts
 
 LINES = "file_name string, line_no bigint, line string"
@@ -62,3 +64,28 @@ def test_accepted_plus_rejected_equals_distinct_data_lines(spark):
         accepted = extracts.accepted_rows(parsed, table).count()
         rejected = extracts.rejected_lines(parsed, table).count()
         assert accepted + rejected == total
+
+
+def test_load_from_csv_files(spark, tmp_path):
+    # Made-up extract files for the test: CRLF endings, a final line without a
+    # newline, an upper-case header, and one line with a bad integer.
+    crm = tmp_path / "source_crm"
+    erp = tmp_path / "source_erp"
+    crm.mkdir()
+    erp.mkdir()
+    (crm / "cust_info_0000001.csv").write_bytes(
+        b"cst_id,cst_key,cst_firstname,cst_lastname,cst_marital_status,cst_gndr,cst_create_date\r\n"
+        b"1,CU1, Ann ,Lee,S,F,2020-01-01\r\n2x,CU2,Bo,Ng,M,M,2020-01-02\r\n3,CU3,Cy,Ox,,,\r\n")
+    (erp / "PX_CAT_G1V2_0000001.csv").write_bytes(b"ID,CAT,SUBCAT,MAINTENANCE\nAC_BR,Acc,Racks,Yes")
+    from strata.plans import loads
+    from strata.sources.warehouse import Warehouse
+    warehouse = Warehouse(spark, root=str(tmp_path / "warehouse"), namespace_prefix="csv_")
+    with pytest.raises(loads.LoadError):
+        loads.load_bronze_files(spark, str(tmp_path), warehouse, max_errors=0)
+    report = {r.table_name: r for r in loads.load_bronze_files(spark, str(tmp_path), warehouse).collect()}
+    assert (report["crm_cust_info"].rows_loaded, report["crm_cust_info"].rows_rejected) == (2, 1)
+    assert report["erp_px_cat_g1v2"].rows_loaded == 1
+    rows = sorted(tuple(r) for r in warehouse.table("bronze", "crm_cust_info").collect())
+    assert rows == [(1, "CU1", " Ann ", "Lee", "S", "F", dt.date(2020, 1, 1)), (3, "CU3", "Cy", "Ox", None, None, None)]
+    parsed = extracts.read_extract(spark, str(tmp_path), "crm_cust_info")
+    assert extracts.rejected_lines(parsed, "crm_cust_info").first().line_no == 3

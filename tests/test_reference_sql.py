@@ -70,6 +70,7 @@ CASES = {
     "basket_product_pairs": (jobs.basket_product_pairs, reports.BASKET_PRODUCT_PAIRS_SQL),
     "shipping_lead_times": (jobs.shipping_lead_times, reports.SHIPPING_LEAD_TIMES_SQL),
     "category_sales_forecast": (jobs.category_sales_forecast, reports.CATEGORY_SALES_FORECAST_SQL),
+    "customer_segments": (jobs.customer_segments, reports.CUSTOMER_SEGMENTS_SQL),
     "bronze_padding_profile": (jobs.bronze_padding_profile, audits.BRONZE_PADDING_PROFILE_SQL),
     "unmapped_codes": (jobs.unmapped_codes, audits.UNMAPPED_CODES_SQL),
     "invalid_raw_dates": (jobs.invalid_raw_dates, audits.INVALID_RAW_DATES_SQL),
