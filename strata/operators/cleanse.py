@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import amounts, codes, dates, text
-from strata.operators.sequence import with_neighbours
+from strata.operators.sequence import neighbours
 from strata.schemas import LOAD_TIMESTAMP
 
 
@@ -83,10 +83,11 @@ def derive_validity(df: DataFrame, group: Column, start: str, end: str, tiebreak
     NULL for the group's last version.  Versions are ordered by ``start`` and
     then ``tiebreak``, NULLs first; the incoming ``end`` is ignored.
 
-    The next version comes from a join on global positions
-    (``with_neighbours``), not a per-group window, so a group with a huge
-    number of versions is spread over many tasks."""
-    out = with_neighbours(df, group, [start, *tiebreak], [start])
+    The largest group is measured first: groups that fit a task use a
+    per-group window, and a group with a huge number of versions switches to
+    a join on global positions that spreads it over many tasks
+    (``sequence.neighbours``)."""
+    out = neighbours(df, group, [start, *tiebreak], [start])
     return (out.withColumn(end, F.date_sub(F.col(f"__next_{start}").cast("date"), 1))
             .drop(f"__next_{start}", f"__prev_{start}"))
 

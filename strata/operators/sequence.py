@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.operators.keys import add_surrogate_key
@@ -24,6 +24,30 @@ from strata.operators.model import bounded_broadcast
 POSITION = "__pos"
 GROUP = "__group"
 
+#: Setting capping the rows of the largest group that may be handled by a
+#: per-group window; beyond it the position join is used.
+WINDOW_GROUP_ROWS_CONF = "strata.window.maxGroupRows"
+DEFAULT_WINDOW_GROUP_ROWS = 1_000_000
+
+
+def neighbours(df: DataFrame, group: Column, order: Sequence[str], columns: Sequence[str],
+               rank: str | None = None) -> DataFrame:
+    """``with_neighbours`` semantics, choosing the plan by measured group size.
+
+    The largest group is counted first (a partial aggregate).  When it is
+    within ``strata.window.maxGroupRows`` a per-group window does the work in
+    one shuffle; otherwise the skew-proof position join runs."""
+    limit = int(df.sparkSession.conf.get(WINDOW_GROUP_ROWS_CONF, str(DEFAULT_WINDOW_GROUP_ROWS)))
+    largest = df.groupBy(group.alias(GROUP)).count().agg(F.max("count")).first()[0] or 0
+    if largest > limit:
+        return with_neighbours(df, group, order, columns, rank)
+    w = Window.partitionBy(group).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    out = df.select("*", *[F.lead(c).over(w).alias(f"__next_{c}") for c in columns],
+                    *[F.lag(c).over(w).alias(f"__prev_{c}") for c in columns])
+    if rank:
+        out = out.withColumn(rank, F.row_number().over(w).cast("int"))
+    return out
+
 
 def with_neighbours(df: DataFrame, group: Column, order: Sequence[str], columns: Sequence[str],
                     rank: str | None = None) -> DataFrame:

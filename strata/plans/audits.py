@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from strata.functions import amounts, codes, dates
 from strata.functions.text import has_leading_space, has_trailing_space, is_blank, match_key
 from strata.operators import model
-from strata.operators.sequence import with_neighbours
+from strata.operators.sequence import neighbours
 from strata.plans.gold import GOLD_CTES, GoldModel
 from strata.plans.silver import SILVER_CTES, VERSION_TIEBREAK
 from strata.schemas import BRONZE, TABLE_ORDER
@@ -141,10 +141,11 @@ def product_cost_history(bronze_products: DataFrame) -> DataFrame:
 
     Versions are grouped by the raw key (ignoring case and trailing spaces)
     and ordered exactly as the silver validity step orders them; neighbours
-    come from global positions (``with_neighbours``), not a per-key window.
-    The other columns follow the silver rules."""
+    come from ``sequence.neighbours`` (a window, or global positions when a
+    key has too many versions for one task).  The other columns follow the
+    silver rules."""
     costed = bronze_products.withColumn("__cost", F.coalesce(F.col("prd_cost"), F.lit(0)))
-    out = with_neighbours(costed, match_key("prd_key"), ["prd_start_dt", *VERSION_TIEBREAK],
+    out = neighbours(costed, match_key("prd_key"), ["prd_start_dt", *VERSION_TIEBREAK],
                           ["prd_start_dt", "__cost"], rank="version")
     return out.select(
         "prd_id",

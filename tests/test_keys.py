@@ -63,3 +63,25 @@ def test_count_below_matches_rank(spark, monkeypatch, small):
     for r in rows:
         want = None if r.v is None else sum(1 for o in rows if o.v is not None and o.v > r.v)
         assert got_desc[r.id] == want
+
+
+@pytest.mark.parametrize("window_limit", ["1000000", "0"])
+def test_neighbours_same_by_window_and_by_position(spark, window_limit):
+    from strata.operators.sequence import WINDOW_GROUP_ROWS_CONF, neighbours
+    rnd = random.Random(5)
+    rows = [(i, rnd.choice([None, "a", "b", "hot"]), rnd.choice([None, 1, 2, 3, 4])) for i in range(400)]
+    rows += [(1000 + i, "hot", i % 7) for i in range(300)]
+    df = spark.createDataFrame(rows, "id int, g string, v int")
+    spark.conf.set(WINDOW_GROUP_ROWS_CONF, window_limit)
+    try:
+        got = {r.id: (r["__next_v"], r["__prev_v"], r.pos) for r in
+               neighbours(df, F.col("g"), ["v", "id"], ["v"], rank="pos").collect()}
+    finally:
+        spark.conf.unset(WINDOW_GROUP_ROWS_CONF)
+    ordered = sorted(rows, key=lambda r: ((r[1] is not None, r[1] or ""), (r[2] is not None, r[2] or 0), r[0]))
+    for i, r in enumerate(ordered):
+        same = [o for o in ordered if o[1] == r[1]]
+        k = same.index(r)
+        nxt = same[k + 1][2] if k + 1 < len(same) else None
+        prv = same[k - 1][2] if k > 0 else None
+        assert got[r[0]] == (nxt, prv, k + 1)
