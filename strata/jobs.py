@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import approx, audits, checks, loads, reports
+from strata.plans import approx, audits, checks, gold, loads, reports
 from strata.plans.gold import GoldModel, build_gold_model
 from strata.plans.silver import EXAMPLE_AS_OF, SILVER_TRANSFORMS, silver_from_sources
 from strata.schemas import BRONZE, SILVER
@@ -137,8 +137,8 @@ def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse(spark)
     warehouse.create_layers()
     s = _silver(spark, folder)
-    from strata.plans.gold import dim_customers as build
-    warehouse.replace("gold", "dim_customers", build(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]))
+    warehouse.replace("gold", "dim_customers",
+                      gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]))
     return warehouse.table("gold", "dim_customers")
 
 
@@ -147,8 +147,7 @@ def dim_products(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse(spark)
     warehouse.create_layers()
     s = _silver(spark, folder)
-    from strata.plans.gold import dim_products as build
-    warehouse.replace("gold", "dim_products", build(s["crm_prd_info"], s["erp_px_cat_g1v2"]))
+    warehouse.replace("gold", "dim_products", gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]))
     return warehouse.table("gold", "dim_products")
 
 

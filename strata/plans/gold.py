@@ -22,14 +22,6 @@ from strata.operators.keys import add_surrogate_key
 from strata.plans import silver as silver_plan
 from strata.plans.silver import SILVER_CTES
 
-DIM_CUSTOMER_COLUMNS = ["customer_key", "customer_id", "customer_number", "first_name", "last_name", "country",
-                        "marital_status", "gender", "birth_date", "create_date"]
-DIM_PRODUCT_COLUMNS = ["product_key", "product_id", "product_number", "product_name", "category_id", "category",
-                       "subcategory", "maintenance", "cost", "product_line", "start_date"]
-FACT_SALES_COLUMNS = ["order_number", "product_key", "customer_key", "order_date", "shipping_date", "due_date",
-                      "price", "quantity", "sales_amount"]
-
-
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """CRM customers enriched with ERP birth date, gender fallback and country.
 

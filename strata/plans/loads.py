@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.plans import checks
-from strata.plans.gold import dim_customers, dim_products, fact_sales
+from strata.plans.gold import GoldModel, dim_customers, dim_products, fact_sales
 from strata.plans.silver import SILVER_TRANSFORMS, resolve_as_of
 from strata.schemas import BRONZE, SILVER, TABLE_ORDER
 from strata.sources import extracts
@@ -175,10 +175,8 @@ def publish_gold(silver: dict[str, DataFrame], warehouse: Warehouse) -> DataFram
     return _audit_frame(warehouse.spark, rows, ROW_COUNTS)
 
 
-def stored_gold(warehouse: Warehouse, silver: dict[str, DataFrame]):
+def stored_gold(warehouse: Warehouse, silver: dict[str, DataFrame]) -> GoldModel:
     """The stored gold tables as a model for checks and reports."""
-    from strata.plans.gold import GoldModel
-
     customers = warehouse.table("gold", "dim_customers")
     products = warehouse.table("gold", "dim_products")
     return GoldModel(silver, customers, products, warehouse.table("gold", "fact_sales"),
