@@ -53,10 +53,8 @@ def distinct_values(df: DataFrame, col: str, allowed: Sequence[str] | None = Non
     return values
 
 
-def check_range(df: DataFrame, col: str, low=None, high=None, flag_null: bool = False,
-                output: Sequence[str] | None = None) -> DataFrame:
-    """Rows with ``col`` below ``low`` or above ``high`` (bounds inclusive);
-    with ``flag_null`` NULL is a violation too."""
+def range_violation(col: str, low=None, high=None, flag_null: bool = False) -> Column:
+    """True where ``col`` is below ``low`` or above ``high`` (or NULL with ``flag_null``)."""
     c = F.col(col)
     cond = F.lit(False)
     if low is not None:
@@ -65,22 +63,37 @@ def check_range(df: DataFrame, col: str, low=None, high=None, flag_null: bool =
         cond = cond | F.coalesce(c > F.lit(high), F.lit(False))
     if flag_null:
         cond = cond | c.isNull()
-    return df.filter(cond).select(*(output or df.columns))
+    return cond
+
+
+def check_range(df: DataFrame, col: str, low=None, high=None, flag_null: bool = False,
+                output: Sequence[str] | None = None) -> DataFrame:
+    """Rows with ``col`` below ``low`` or above ``high`` (bounds inclusive);
+    with ``flag_null`` NULL is a violation too."""
+    return df.filter(range_violation(col, low, high, flag_null)).select(*(output or df.columns))
+
+
+def order_violation(pairs: Sequence[tuple[str, str]]) -> Column:
+    """True where an earlier column is after its later one; NULLs pass."""
+    return reduce(lambda a, b: a | b, [F.coalesce(F.col(a) > F.col(b), F.lit(False)) for a, b in pairs])
 
 
 def check_order(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """Rows where an earlier column is after its later one; NULLs pass."""
-    cond = reduce(lambda a, b: a | b,
-                  [F.coalesce(F.col(a) > F.col(b), F.lit(False)) for a, b in pairs])
-    return df.filter(cond)
+    return df.filter(order_violation(pairs))
+
+
+def int_date_violation(col: str, low: int = 19000101, high: int = 20500101) -> Column:
+    """True for an implausible raw ``yyyyMMdd`` integer; NULL passes."""
+    c = F.col(col)
+    bad = (c <= 0) | (F.length(c.cast("string")) != 8) | (c > high) | (c < low)
+    return F.coalesce(bad, F.lit(False))
 
 
 def check_int_dates(df: DataFrame, col: str, low: int = 19000101, high: int = 20500101) -> DataFrame:
     """Implausible raw ``yyyyMMdd`` integers: not positive, text not eight
     characters, or outside ``[low, high]``.  NULL passes; 0 is shown as NULL."""
-    c = F.col(col)
-    bad = (c <= 0) | (F.length(c.cast("string")) != 8) | (c > high) | (c < low)
-    return df.filter(F.coalesce(bad, F.lit(False))).select(F.nullif(c, F.lit(0)).alias(col))
+    return df.filter(int_date_violation(col, low, high)).select(F.nullif(F.col(col), F.lit(0)).alias(col))
 
 
 def check_line_amounts(df: DataFrame, amount: str, qty: str, price: str) -> DataFrame:
@@ -115,12 +128,19 @@ def check_references(fact: DataFrame, links: Sequence[tuple[str, DataFrame, str]
 
 @dataclass
 class Check:
-    """One named check: its result rows and, for value lists, the expected values."""
+    """One named check.
+
+    ``result`` holds the offending rows (or, with ``expected``, the listed
+    values of ``column``).  A row-level check may also give its ``source``
+    table and the ``predicate`` that flags a row; ``run_checks`` then counts
+    all such checks of one table in a single aggregation pass."""
 
     name: str
     result: DataFrame
     expected: Sequence[str] | None = None
     column: str | None = None
+    source: DataFrame | None = None
+    predicate: Column | None = None
 
     def violations(self) -> Column:
         if self.expected is None:
@@ -133,14 +153,30 @@ def run_checks(checks: Sequence[Check], run_at: _dt.datetime | None = None) -> D
     """One row per check: check_name, violation_count and passed.
 
     Row checks count their offending rows; value lists count listed values
-    outside the expected set.  All checks run as one job whose branches are
-    unioned, so shared inputs and identical exchanges are reused.
-    """
-    parts = [
-        chk.result.agg(chk.violations().cast("long").alias("violation_count"))
-        .select(F.lit(chk.name).alias("check_name"), "violation_count")
-        for chk in checks
-    ]
+    outside the expected set.  Row-level checks that name their source table
+    are counted together, one ``count_if`` per check in one pass over each
+    table; the other checks aggregate their own result.  All parts run as one
+    job whose branches are unioned, in the order the checks were given."""
+    parts, grouped = [], {}
+    for chk in checks:
+        if chk.source is not None and chk.predicate is not None:
+            grouped.setdefault(id(chk.source), (chk.source, []))[1].append(chk)
+    done = set()
+    for chk in checks:
+        if chk.source is not None and chk.predicate is not None:
+            source, members = grouped[id(chk.source)]
+            if id(source) in done:
+                continue
+            done.add(id(source))
+            counts = source.agg(*[F.count_if(F.coalesce(m.predicate, F.lit(False))).cast("long").alias(f"c{i}")
+                                  for i, m in enumerate(members)])
+            stacked = F.explode(F.array(*[F.struct(F.lit(m.name).alias("check_name"),
+                                                   F.col(f"c{i}").alias("violation_count"))
+                                          for i, m in enumerate(members)]))
+            parts.append(counts.select(stacked.alias("s")).select("s.check_name", "s.violation_count"))
+        else:
+            parts.append(chk.result.agg(chk.violations().cast("long").alias("violation_count"))
+                         .select(F.lit(chk.name).alias("check_name"), "violation_count"))
     out = reduce(DataFrame.unionByName, parts)
     out = out.withColumn("passed", F.col("violation_count") == 0)
     if run_at is not None:

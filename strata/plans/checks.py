@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import codes
+from strata.functions.text import is_padded
 from strata.operators import quality
 from strata.plans.gold import GOLD_CTES, GoldModel
 from strata.plans.silver import EXAMPLE_AS_OF, SILVER_CTES
@@ -23,6 +24,8 @@ from strata.plans.silver import EXAMPLE_AS_OF, SILVER_CTES
 EARLIEST_BIRTH_DATE = _dt.date(1924, 1, 1)
 #: Plausible range of raw due dates.
 RAW_DATE_LOW, RAW_DATE_HIGH = 19000101, 20500101
+#: Date pairs of an order line that must not be reversed (ship is not compared with due).
+SALES_DATE_ORDER = [("sls_order_dt", "sls_ship_dt"), ("sls_order_dt", "sls_due_dt")]
 
 
 # ----- silver customers ------------------------------------------------------
@@ -78,7 +81,7 @@ def check_raw_due_dates(bronze_sales: DataFrame) -> DataFrame:
 
 def check_sales_date_order(sales: DataFrame) -> DataFrame:
     """Lines ordered after they were shipped or after they were due."""
-    return quality.check_order(sales, [("sls_order_dt", "sls_ship_dt"), ("sls_order_dt", "sls_due_dt")])
+    return quality.check_order(sales, SALES_DATE_ORDER)
 
 
 def check_sales_amounts(sales: DataFrame) -> DataFrame:
@@ -137,26 +140,33 @@ def check_fact_references(fact: DataFrame, dim_customers: DataFrame, dim_product
 
 def silver_checks(silver: dict[str, DataFrame], bronze_sales: DataFrame,
                   as_of: _dt.datetime = EXAMPLE_AS_OF) -> list[quality.Check]:
-    """The sixteen silver checks, in review order."""
+    """The sixteen silver checks, in review order.  Row-level rules carry
+    their table and predicate so a suite counts them in one pass per table."""
     c, p, s = silver["crm_cust_info"], silver["crm_prd_info"], silver["crm_sales_details"]
     d, l, k = silver["erp_cust_az12"], silver["erp_loc_a101"], silver["erp_px_cat_g1v2"]
     Check = quality.Check
+    padded = is_padded
     return [
         Check("check_customer_id_unique", check_customer_id_unique(c)),
-        Check("check_customer_key_padding", check_customer_key_padding(c)),
+        Check("check_customer_key_padding", check_customer_key_padding(c), source=c, predicate=padded("cst_key")),
         Check("marital_status_values", marital_status_values(c), codes.EXPECTED_MARITAL_STATUS, "cst_marital_status"),
         Check("check_product_id_unique", check_product_id_unique(p)),
-        Check("check_product_name_padding", check_product_name_padding(p)),
-        Check("check_product_cost", check_product_cost(p)),
+        Check("check_product_name_padding", check_product_name_padding(p), source=p, predicate=padded("prd_nm")),
+        Check("check_product_cost", check_product_cost(p), source=p,
+              predicate=quality.range_violation("prd_cost", low=0, flag_null=True)),
         Check("product_line_values", product_line_values(p), codes.EXPECTED_PRODUCT_LINE, "prd_line"),
-        Check("check_product_validity", check_product_validity(p)),
-        Check("check_raw_due_dates", check_raw_due_dates(bronze_sales)),
-        Check("check_sales_date_order", check_sales_date_order(s)),
+        Check("check_product_validity", check_product_validity(p), source=p,
+              predicate=quality.order_violation([("prd_start_dt", "prd_end_dt")])),
+        Check("check_raw_due_dates", check_raw_due_dates(bronze_sales), source=bronze_sales,
+              predicate=quality.int_date_violation("sls_due_dt", RAW_DATE_LOW, RAW_DATE_HIGH)),
+        Check("check_sales_date_order", check_sales_date_order(s), source=s,
+              predicate=quality.order_violation(SALES_DATE_ORDER)),
         Check("check_sales_amounts", check_sales_amounts(s)),
         Check("check_birthdates", check_birthdates(d, as_of)),
         Check("gender_values", gender_values(d), codes.EXPECTED_GENDER, "gen"),
         Check("country_values", country_values(l), codes.EXPECTED_COUNTRY, "country"),
-        Check("check_category_padding", check_category_padding(k)),
+        Check("check_category_padding", check_category_padding(k), source=k,
+              predicate=padded("cat") | padded("subcat") | padded("maintenance")),
         Check("maintenance_values", maintenance_values(k), codes.EXPECTED_MAINTENANCE, "maintenance"),
     ]
 
