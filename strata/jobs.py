@@ -74,8 +74,12 @@ def extract_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine every rejected extract line of all six tables and return the quarantine."""
     warehouse = Warehouse(spark)
     warehouse.create_layers()
-    warehouse.replace("bronze", loads.REJECTS_TABLE, extracts.all_rejected_lines(read_extract_lines(spark, folder)),
+    # Distinct lines are staged once by file stem so each table reads only its own.
+    by_stem, _ = warehouse.stage("bronze", "_extract_lines", extracts.lines_by_stem(read_extract_lines(spark, folder)),
+                                 partition_by=["stem"])
+    warehouse.replace("bronze", loads.REJECTS_TABLE, extracts.rejected_lines_by_stem(by_stem),
                       partition_by=["table_name"], register=False)
+    warehouse.drop_staging("bronze", "_extract_lines")
     return loads.stored_rejects(warehouse)
 
 

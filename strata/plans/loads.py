@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from strata.plans import checks
 from strata.plans.gold import GoldModel, dim_customers, dim_products, fact_sales
 from strata.plans.silver import SILVER_TRANSFORMS, resolve_as_of
-from strata.schemas import BRONZE, SILVER, TABLE_ORDER
+from strata.schemas import BRONZE, EXTRACT_STEMS, SILVER, TABLE_ORDER
 from strata.sources import extracts
 from strata.sources.warehouse import Warehouse
 
@@ -65,7 +65,7 @@ def _audit_frame(spark: SparkSession, rows: list[dict], schema: T.StructType) ->
 # ----- bronze ----------------------------------------------------------------
 
 def load_bronze_table(lines: DataFrame, table: str, warehouse: Warehouse,
-                      max_errors: int | None = DEFAULT_MAX_ERRORS) -> dict:
+                      max_errors: int | None = DEFAULT_MAX_ERRORS, deduped: bool = False) -> dict:
     """Parse one table's extract lines once, quarantine the rejects and replace
     the bronze table with the accepted rows.
 
@@ -73,9 +73,10 @@ def load_bronze_table(lines: DataFrame, table: str, warehouse: Warehouse,
     observation on the write), and both the bronze table and the quarantine
     are published from that staged data.  With more than ``max_errors``
     rejects (``None``: no limit) the table is not touched and ``LoadError``
-    is raised; the rejects are still quarantined so they can be inspected."""
+    is raised; the rejects are still quarantined so they can be inspected.
+    ``deduped`` says that repeated (file, line) pairs are already removed."""
     start = time.monotonic()
-    parsed = extracts.parse_extract_lines(lines, table)
+    parsed = extracts.parse_extract_lines(lines, table, dedupe=not deduped)
     staging = f"{table}__parsed"
     staged, counts = warehouse.stage("bronze", staging, parsed,
                                      extra={"rejected": F.count_if(F.col(extracts.REJECT_REASON).isNotNull())})
@@ -99,15 +100,23 @@ def load_bronze(lines: DataFrame, warehouse: Warehouse, max_errors: int | None =
     stay loaded, that and later tables keep their previous contents);
     ``"report"`` stops there too but returns the audit so far."""
     warehouse.create_layers()
+    # De-duplicate all extract lines once and stage them partitioned by file
+    # stem: each table then reads only its own partition instead of scanning
+    # every extract line again.
+    staged, _ = warehouse.stage("bronze", "_extract_lines", extracts.lines_by_stem(lines), partition_by=["stem"])
     audit: list[dict] = []
-    for table in TABLE_ORDER:
-        try:
-            audit.append(load_bronze_table(lines, table, warehouse, max_errors))
-        except LoadError as err:
-            if on_error == "raise":
-                err.audit = audit
-                raise
-            break
+    try:
+        for table in TABLE_ORDER:
+            table_lines = staged.filter(F.col("stem") == F.lit(EXTRACT_STEMS[table])).drop("stem")
+            try:
+                audit.append(load_bronze_table(table_lines, table, warehouse, max_errors, deduped=True))
+            except LoadError as err:
+                if on_error == "raise":
+                    err.audit = audit
+                    raise
+                break
+    finally:
+        warehouse.drop_staging("bronze", "_extract_lines")
     warehouse.spark.catalog.refreshByPath(warehouse.path("bronze", REJECTS_TABLE))
     return _audit_frame(warehouse.spark, audit, BRONZE_AUDIT)
 

@@ -105,10 +105,15 @@ def parse_lines(lines: DataFrame, schema: T.StructType, dedupe: bool = True) ->
     return data.select(*typed, *LINE_COLUMNS, reason.alias(REJECT_REASON))
 
 
-def parse_extract_lines(lines: DataFrame, table: str) -> DataFrame:
+def parse_extract_lines(lines: DataFrame, table: str, dedupe: bool = True) -> DataFrame:
     """Parse the lines of one source table's extract files (see ``parse_lines``)."""
     stem = EXTRACT_STEMS[table]
-    return parse_lines(lines.filter(file_stem() == F.lit(stem)), BRONZE[table])
+    return parse_lines(lines.filter(file_stem() == F.lit(stem)), BRONZE[table], dedupe=dedupe)
+
+
+def lines_by_stem(lines: DataFrame) -> DataFrame:
+    """Distinct lines with their file ``stem``, ready to be split per table."""
+    return distinct_lines(lines).withColumn("stem", file_stem())
 
 
 def accepted_rows(parsed: DataFrame, table: str) -> DataFrame:
@@ -122,10 +127,19 @@ def rejected_lines(parsed: DataFrame, table: str) -> DataFrame:
         F.lit(table).alias("table_name"), "file_name", "line_no", "line", F.col(REJECT_REASON).alias("reason"))
 
 
+def rejected_lines_by_stem(by_stem: DataFrame) -> DataFrame:
+    """Rejected lines of every source table, from distinct lines that carry
+    their ``stem`` (``lines_by_stem``).  Stored partitioned by stem, each
+    table's branch reads only its own partition."""
+    return reduce(DataFrame.unionByName, [
+        rejected_lines(parse_lines(by_stem.filter(F.col("stem") == F.lit(stem)).drop("stem"), BRONZE[t],
+                                   dedupe=False), t)
+        for t, stem in EXTRACT_STEMS.items()])
+
+
 def all_rejected_lines(lines: DataFrame) -> DataFrame:
     """Rejected lines of every source table."""
-    return reduce(DataFrame.unionByName,
-                  [rejected_lines(parse_extract_lines(lines, t), t) for t in EXTRACT_STEMS])
+    return rejected_lines_by_stem(lines_by_stem(lines))
 
 
 def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:

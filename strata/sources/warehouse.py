@@ -98,7 +98,8 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         staged = self._staging_path(layer, name)
         writer.parquet(staged)
-        return self.spark.read.parquet(staged), dict(obs.get)
+        # Read back with the written schema, so partition values keep their types.
+        return self.spark.read.schema(df.schema).parquet(staged), dict(obs.get)
 
     def publish(self, layer: str, name: str, staged: DataFrame, partition_by: Sequence[str] = (),
                 register: bool = True, drop: bool = True) -> None:
