@@ -72,3 +72,8 @@ def whole_years(birth: str | Column, ref: _dt.date) -> Column:
     b = col_of(birth)
     before_birthday = (F.month(b) > ref.month) | ((F.month(b) == ref.month) & (F.dayofmonth(b) > ref.day))
     return (F.lit(ref.year) - F.year(b) - F.when(before_birthday, 1).otherwise(0)).cast("int")
+
+
+def ntz_literal(value: _dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal of a wall-clock time, independent of time zones."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

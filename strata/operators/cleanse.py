@@ -13,6 +13,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions.dates import ntz_literal
 from strata.functions import amounts, codes, dates, text
 from strata.operators.sequence import neighbours
 from strata.schemas import LOAD_TIMESTAMP
@@ -123,7 +124,7 @@ def null_future_dates(df: DataFrame, col: str, as_of: _dt.datetime) -> DataFrame
 
 def with_load_timestamp(df: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Stamp every row with the run's load time."""
-    return df.withColumn(LOAD_TIMESTAMP, F.lit(as_of).cast("timestamp_ntz"))
+    return df.withColumn(LOAD_TIMESTAMP, ntz_literal(as_of))
 
 
 def project(df: DataFrame, columns: Mapping[str, str | Column] | Sequence[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.dates import ntz_literal
 from strata.functions.text import is_padded
 from strata.operators.model import bounded_broadcast
 
@@ -180,5 +181,5 @@ def run_checks(checks: Sequence[Check], run_at: _dt.datetime | None = None) -> D
     out = reduce(DataFrame.unionByName, parts)
     out = out.withColumn("passed", F.col("violation_count") == 0)
     if run_at is not None:
-        out = out.withColumn("run_at", F.lit(run_at).cast("timestamp_ntz"))
+        out = out.withColumn("run_at", ntz_literal(run_at))
     return out

@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.dates import ntz_literal
 from strata.functions import codes
 from strata.functions.text import is_padded
 from strata.operators import quality
@@ -94,7 +95,7 @@ def check_sales_amounts(sales: DataFrame) -> DataFrame:
 def check_birthdates(demographics: DataFrame, as_of: _dt.datetime = EXAMPLE_AS_OF) -> DataFrame:
     """Distinct birth dates before 1924 or after the load time."""
     b = F.col("bdate")
-    bad = (b < F.lit(EARLIEST_BIRTH_DATE)) | (b.cast("timestamp_ntz") > F.lit(as_of).cast("timestamp_ntz"))
+    bad = (b < F.lit(EARLIEST_BIRTH_DATE)) | (b.cast("timestamp_ntz") > ntz_literal(as_of))
     return demographics.filter(F.coalesce(bad, F.lit(False))).select("bdate").distinct()
 
 

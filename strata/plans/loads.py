@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.dates import ntz_literal
 from strata.plans import checks
 from strata.plans.gold import GoldModel, dim_customers, dim_products, fact_sales
 from strata.plans.silver import SILVER_TRANSFORMS, resolve_as_of
@@ -195,7 +196,7 @@ def stored_gold(warehouse: Warehouse, silver: dict[str, DataFrame]) -> GoldModel
 def store_check_results(results: DataFrame, warehouse: Warehouse, suite: str, run_at: _dt.datetime) -> DataFrame:
     """Append a suite's results, stamped with the run, to its history table."""
     stamped = results.withColumn("run_id", F.lit(warehouse.run)).withColumn(
-        "run_at", F.lit(run_at).cast("timestamp_ntz"))
+        "run_at", ntz_literal(run_at))
     stamped.write.mode("append").parquet(warehouse.path("gold", f"{suite}_results"))
     return warehouse.spark.read.parquet(warehouse.path("gold", f"{suite}_results")).filter(
         F.col("run_id") == warehouse.run).select("check_name", "violation_count", "passed")

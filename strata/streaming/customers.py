@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from strata.functions.dates import ntz_literal
 from strata.functions import codes
 from strata.plans.silver import EXAMPLE_AS_OF, SILVER_CUSTOMERS_SQL
 from strata.schemas import BRONZE, LOAD_TIMESTAMP, SILVER
@@ -57,7 +58,7 @@ def to_silver(records: DataFrame, as_of: _dt.datetime, buckets: int) -> DataFram
         "cst_id", "cst_key", F.trim("cst_firstname").alias("cst_firstname"), F.trim("cst_lastname").alias("cst_lastname"),
         codes.map_codes("cst_marital_status", codes.MARITAL_STATUS, trim=False).alias("cst_marital_status"),
         codes.map_codes("cst_gndr", codes.CRM_GENDER, trim=False).alias("cst_gndr"),
-        "cst_create_date", F.lit(as_of).cast("timestamp_ntz").alias(LOAD_TIMESTAMP))
+        "cst_create_date", ntz_literal(as_of).alias(LOAD_TIMESTAMP))
     return out.withColumn(BUCKET, F.pmod(F.xxhash64("cst_id"), F.lit(buckets)).cast("int"))
 
 

@@ -136,3 +136,13 @@ def test_no_python_in_silver_plans(spark):
     df = spark.createDataFrame([("SO1", "P", 1, 20240101, 20240102, 20240103, 10, 1, 10)], schema)
     plan = silver.silver_sales(df, AS_OF)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Exchange" not in plan
+
+
+def test_load_timestamp_ignores_session_time_zone(spark):
+    df = spark.createDataFrame([("AC_BR", "Acc", "Racks", "Yes")], "id string, cat string, subcat string, "
+                                                                    "maintenance string")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert silver.silver_categories(df, AS_OF).first().dwh_create_date == AS_OF
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
