@@ -72,3 +72,16 @@ def test_failed_silver_table_keeps_previous_contents(spark):
     assert err.value.table == "crm_sales_details"
     assert _snapshot(warehouse, "silver", "crm_sales_details") == old_sales
     assert _snapshot(warehouse, "silver", "crm_prd_info") != old_products
+
+
+def test_bronze_load_report_mode_returns_the_tables_loaded_before_the_failure(spark):
+    warehouse = Warehouse(spark, root=tempfile.mkdtemp(prefix="wh-"), namespace_prefix="t4_")
+    lines = read_extract_lines(spark, data_dir("odd"))
+    full = {r.table_name: r.rows_rejected for r in loads.load_bronze(lines, warehouse, max_errors=None).collect()}
+    failing = next((t for t in TABLE_ORDER if full[t] > 0), None)
+    if failing is None:
+        pytest.skip("no rejected lines in this sample")
+    report = loads.load_bronze(lines, warehouse, max_errors=full[failing] - 1, on_error="report").collect()
+    assert [r.table_name for r in report] == TABLE_ORDER[:TABLE_ORDER.index(failing)]
+    stored = loads.stored_rejects(warehouse).filter(f"table_name = '{failing}'").count()
+    assert stored == full[failing]
