@@ -25,10 +25,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.operators.model import bounded_broadcast
 from strata.schemas import BRONZE, EXTRACT_STEMS, MAX_STRING_LENGTH
 
 REJECT_REASON = "reject_reason"
@@ -150,17 +151,30 @@ def read_extract(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 
 def read_extract_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read extract files as lines with their file name and line number.
-
-    Each file is read whole by one task (line numbers need the file's
-    order), so many moderate files parallelise and a single huge file does
-    not; extracts are delivered as many files."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.csv").load(path).select("path", "content"))
-    text = F.decode(F.col("content"), "UTF-8")
-    lines = files.select(F.col("path").alias("file_name"),
-                         F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    """Read extract files (``*.csv`` under ``path``) as lines with their file
+    name and 1-based line number.
+
+    Files are read as splittable text, so a large file is spread over many
+    tasks.  A line's number is the count of lines in earlier splits of its
+    file plus its position inside its own split: rows of one split are
+    consecutive in ``monotonically_increasing_id``, so the position is the
+    distance from the split's first id.  Only one row per split is
+    aggregated and joined back; the lines themselves are never shuffled.
+    Lines are split at ``\\n`` only, so a carriage return stays on its line
+    for the parser to remove."""
+    raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+           .option("pathGlobFilter", "*.csv").text(path)
+           .select(F.col("_metadata.file_path").alias("file_name"),
+                   F.col("_metadata.file_block_start").alias("__split"),
+                   F.monotonically_increasing_id().alias("__seq"), F.col("value").alias("line")))
+    splits = raw.groupBy("file_name", "__split").agg(F.min("__seq").alias("__first"),
+                                                     F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy("file_name").orderBy("__split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("file_name", "__split", "__first",
+                           F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    numbered = raw.join(bounded_broadcast(splits), ["file_name", "__split"])
+    return numbered.select(
+        "file_name", (F.col("__before") + F.col("__seq") - F.col("__first") + 1).cast("long").alias("line_no"), "line")
 
 
 # --------------------------------------------------------------------------

@@ -89,3 +89,24 @@ def test_load_from_csv_files(spark, tmp_path):
     assert rows == [(1, "CU1", " Ann ", "Lee", "S", "F", dt.date(2020, 1, 1)), (3, "CU3", "Cy", "Ox", None, None, None)]
     parsed = extracts.read_extract(spark, str(tmp_path), "crm_cust_info")
     assert extracts.rejected_lines(parsed, "crm_cust_info").first().line_no == 3
+
+
+def test_line_numbers_across_file_splits(spark, tmp_path):
+    # Made-up extract file large enough to be read in many small splits.
+    lines = ["id,cat,subcat,maintenance"] + [f"C{i:05d},Cat {i},Sub,{'Yes' if i % 2 else 'No'}" for i in range(3000)]
+    (tmp_path / "PX_CAT_G1V2_0000009.csv").write_text("\r\n".join(lines) + "\r\n")
+    (tmp_path / "LOC_A101_0000001.csv").write_text("cid,country\nCU-1,DE\nCU-2,US")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        got = extracts.read_extract_files(spark, str(tmp_path))
+        assert got.rdd.getNumPartitions() > 5
+        rows = {(r.file_name.rsplit("/", 1)[-1], r.line_no): r.line for r in got.collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    for n, text in enumerate(lines, start=1):
+        assert rows[("PX_CAT_G1V2_0000009.csv", n)] == text + "\r"
+    assert rows[("LOC_A101_0000001.csv", 3)] == "CU-2,US"
+    assert ("PX_CAT_G1V2_0000009.csv", len(lines) + 1) not in rows or rows[
+        ("PX_CAT_G1V2_0000009.csv", len(lines) + 1)] == ""
