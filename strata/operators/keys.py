@@ -14,8 +14,9 @@ over the cluster:
    its partition.  The result is pinned with a reliable checkpoint: range
    boundaries are sampled, so a recomputation could otherwise cut partitions
    differently from the pass that counted them.
-4. Per-partition row counts (one row per partition, so bounded by the
-   partition count) become offsets through a broadcast join.
+4. Per-partition row counts (one number per partition, so bounded by the
+   partition count) become running offsets in a small local table that is
+   broadcast to every row.
 
 Exact duplicates receive consecutive keys; which copy gets which key cannot
 be told apart, so the result is the same multiset of rows on every run.
@@ -25,7 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.session import ensure_checkpoint_dir
@@ -40,14 +41,9 @@ def _order_expr(c: str | Column) -> Column:
     return F.col(c).asc_nulls_first() if isinstance(c, str) else c
 
 
-def add_surrogate_key(df: DataFrame, name: str, order_by: Sequence[str | Column],
-                      num_partitions: int | None = None) -> DataFrame:
-    """Prepend ``name`` (BIGINT) numbering all rows 1..N in ``order_by`` order.
-
-    ``order_by`` items are column names (ascending, NULLs first) or sort
-    expressions.  Every column is appended as a tie-breaker, ascending with
-    NULLs first, so the order is total up to identical rows.
-    """
+def add_surrogate_key_counted(df: DataFrame, name: str, order_by: Sequence[str | Column],
+                              num_partitions: int | None = None) -> tuple[DataFrame, int]:
+    """``add_surrogate_key`` that also returns the number of rows N."""
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     cols = df.columns
@@ -64,14 +60,25 @@ def add_surrogate_key(df: DataFrame, name: str, order_by: Sequence[str | Column]
     )
     pinned = positioned.checkpoint(eager=True)
 
+    # One row per partition: the partition sizes are computed once, and their
+    # running offsets travel as a small local table.
+    sizes = sorted((r[0], r[1]) for r in pinned.groupBy(_PART).agg(F.count(F.lit(1))).collect())
+    offsets, total = [], 0
+    for part, rows in sizes:
+        offsets.append((part, total))
+        total += rows
+    offset_table = spark.createDataFrame(offsets, f"{_PART} int, {_OFFSET} bigint")
     local = F.col(_ROWID) - F.shiftleft(F.col(_PART).cast("long"), 33)
-    sizes = pinned.groupBy(_PART).agg(F.count(F.lit(1)).alias("__rows"))
-    offsets = sizes.select(
-        _PART,
-        F.coalesce(
-            F.sum("__rows").over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias(_OFFSET),
-    )
-    keyed = pinned.join(F.broadcast(offsets), _PART)
-    return keyed.select((F.col(_OFFSET) + local + 1).cast("long").alias(name), *cols)
+    keyed = pinned.join(F.broadcast(offset_table), _PART)
+    return keyed.select((F.col(_OFFSET) + local + 1).cast("long").alias(name), *cols), total
+
+
+def add_surrogate_key(df: DataFrame, name: str, order_by: Sequence[str | Column],
+                      num_partitions: int | None = None) -> DataFrame:
+    """Prepend ``name`` (BIGINT) numbering all rows 1..N in ``order_by`` order.
+
+    ``order_by`` items are column names (ascending, NULLs first) or sort
+    expressions.  Every column is appended as a tie-breaker, ascending with
+    NULLs first, so the order is total up to identical rows.
+    """
+    return add_surrogate_key_counted(df, name, order_by, num_partitions)[0]

@@ -8,8 +8,8 @@ smaller (or larger) value using only distributed steps:
    with map-side combine, so repeated values cost nothing extra);
 2. the histogram is range-partitioned and sorted, pinned with a reliable
    checkpoint, and each partition's running total is computed inside it;
-3. per-partition totals (one row per partition) become offsets through a
-   broadcast join;
+3. per-partition totals (one number per partition) become running offsets
+   in a small local table broadcast to every row;
 4. rows pick up their value's count with an equi-join on the value.
 
 A histogram whose measured size is small is ranked with one window over it
@@ -50,11 +50,13 @@ def value_counts_below(df: DataFrame, col: str, descending: bool = False,
     pinned = ranged.withColumn("__part", F.spark_partition_id()).checkpoint(eager=True)
     within = Window.partitionBy("__part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     local = pinned.withColumn("__local", F.coalesce(F.sum("__n").over(within), F.lit(0)))
-    totals = pinned.groupBy("__part").agg(F.sum("__n").alias("__t"))
-    offsets = totals.select(
-        "__part",
-        F.coalesce(F.sum("__t").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("__offset"))
+    # One number per partition: running offsets travel as a small local table.
+    totals = sorted((r[0], r[1]) for r in pinned.groupBy("__part").agg(F.sum("__n")).collect())
+    rows, seen = [], 0
+    for part, n in totals:
+        rows.append((part, seen))
+        seen += n
+    offsets = spark.createDataFrame(rows, "__part int, __offset bigint")
     return (local.join(F.broadcast(offsets), "__part")
             .select(col, (F.col("__offset") + F.col("__local")).cast("long").alias("below")))
 

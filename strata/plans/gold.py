@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import match_key
 from strata.operators import model
-from strata.operators.keys import add_surrogate_key
+from strata.operators.keys import add_surrogate_key_counted
 from strata.plans import silver as silver_plan
 from strata.plans.silver import SILVER_CTES
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+def dim_customers_counted(customers: DataFrame, demographics: DataFrame,
+                          locations: DataFrame) -> tuple[DataFrame, int]:
     """CRM customers enriched with ERP birth date, gender fallback and country.
 
     Both ERP lookups join on the customer key ignoring case and trailing
@@ -46,10 +47,10 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
         F.col("bdate").alias("birth_date"),
         F.col("cst_create_date").alias("create_date"),
     )
-    return add_surrogate_key(rows, "customer_key", ["customer_id"])
+    return add_surrogate_key_counted(rows, "customer_key", ["customer_id"])
 
 
-def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+def dim_products_counted(products: DataFrame, categories: DataFrame) -> tuple[DataFrame, int]:
     """Current product versions with their category attributes.
 
     The category master is small and fixed, so it is broadcast after its row
@@ -70,7 +71,18 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"),
     )
-    return add_surrogate_key(rows, "product_key", ["start_date", F.upper("product_number").asc_nulls_first()])
+    return add_surrogate_key_counted(rows, "product_key",
+                                     ["start_date", F.upper("product_number").asc_nulls_first()])
+
+
+def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """The customer dimension (see ``dim_customers_counted``)."""
+    return dim_customers_counted(customers, demographics, locations)[0]
+
+
+def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The product dimension (see ``dim_products_counted``)."""
+    return dim_products_counted(products, categories)[0]
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
@@ -115,22 +127,15 @@ class GoldModel:
                 "fact_sales": self.fact_sales}
 
 
-def _row_count(keyed: DataFrame, key: str) -> int:
-    # Keys are exactly 1..N, so the largest key is the row count.
-    top = keyed.agg(F.max(key)).first()[0]
-    return int(top or 0)
-
-
 def build_gold_model(silver: dict[str, DataFrame]) -> GoldModel:
     """Both dimensions and the fact from one silver snapshot.
 
     The dimensions come back pinned by their key assignment, so the fact and
     any report built on this model see the very same keys.
     """
-    customers = dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
-    products = dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-    customer_rows = _row_count(customers, "customer_key")
-    product_rows = _row_count(products, "product_key")
+    customers, customer_rows = dim_customers_counted(silver["crm_cust_info"], silver["erp_cust_az12"],
+                                                     silver["erp_loc_a101"])
+    products, product_rows = dim_products_counted(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
     fact = fact_sales(silver["crm_sales_details"], products, customers, product_rows, customer_rows)
     return GoldModel(silver, customers, products, fact, customer_rows, product_rows)
 
