@@ -2,7 +2,7 @@
 
 Tables are Parquet folders under ``{root}/{layer}/{name}`` registered in the
 session catalog as external tables of the ``bronze``, ``silver`` and
-``gold`` namespaces.  A full refresh never leaves a table half written: the
+``gold`` namespaces, so dropping a registration never touches the data.  A full refresh never leaves a table half written: the
 new contents are first written to a staging folder of this run, and only
 after that write succeeded is the table overwritten from the staged files.
 A failure while computing a table therefore leaves its previous contents in
@@ -57,13 +57,16 @@ class Warehouse:
 
     # -- namespaces and tables ---------------------------------------------------
     def create_layers(self, reset: bool = False) -> None:
-        """Create the three namespaces; ``reset`` drops them (and their table
-        registrations) first.  Table folders are replaced by the next load."""
+        """Create the three namespaces.  ``reset`` first removes the external
+        table registrations in them; the table folders themselves are never
+        deleted (the next load replaces their contents)."""
         for layer in LAYERS:
             ns = self.namespace(layer)
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
             if reset:
-                self.spark.sql(f"DROP DATABASE IF EXISTS {ns} CASCADE")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{self.root}/{layer}'")
+                for table in self.spark.catalog.listTables(ns):
+                    if (table.tableType or "").upper() == "EXTERNAL":
+                        self.spark.sql(f"DROP TABLE IF EXISTS {ns}.{table.name}")
 
     def _register(self, layer: str, name: str) -> None:
         qualified = self.qualified(layer, name)

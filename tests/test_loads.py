@@ -85,3 +85,21 @@ def test_bronze_load_report_mode_returns_the_tables_loaded_before_the_failure(sp
     assert [r.table_name for r in report] == TABLE_ORDER[:TABLE_ORDER.index(failing)]
     stored = loads.stored_rejects(warehouse).filter(f"table_name = '{failing}'").count()
     assert stored == full[failing]
+
+
+def test_layers_tables_and_views(spark):
+    from strata.schemas import SILVER
+    warehouse = Warehouse(spark, root=tempfile.mkdtemp(prefix="wh-"), namespace_prefix="t5_")
+    warehouse.create_layers()
+    warehouse.create_table("silver", "crm_prd_info", SILVER["crm_prd_info"])
+    stored = spark.table("t5_silver.crm_prd_info")
+    assert stored.count() == 0
+    assert [f.name for f in stored.schema.fields] == [f.name for f in SILVER["crm_prd_info"].fields]
+    df = spark.createDataFrame([(1, "a")], "k int, v string")
+    result = warehouse.replace("silver", "scratch_table", df)
+    assert result.rows == 1 and spark.table("t5_silver.scratch_table").count() == 1
+    warehouse.publish_view(df, "t5_view")
+    assert spark.table("t5_view").count() == 1
+    warehouse.create_layers(reset=True)
+    assert not spark.catalog.tableExists("t5_silver.scratch_table")
+    assert warehouse.exists("silver", "scratch_table")
