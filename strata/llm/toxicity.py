@@ -37,7 +37,8 @@ LOOK_ALIKES = str.maketrans({
 #: Digits and signs written for letters.
 STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
 
-_STAND_IN = re.compile(r"(?<![0-9@$])[013457@$](?=[^\W\d_])")
+#: A stand-in has a letter behind it, at most a few others between.
+_STAND_IN = re.compile(r"[013457@$](?=[013457@$]{0,3}[^\W\d_])")
 _WORD = re.compile(r"[^\W\d_]+")
 
 #: Lengths of word beginnings that may be lexicon entries, beside whole words.

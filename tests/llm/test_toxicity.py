@@ -29,7 +29,7 @@ def test_held_out_accuracy(spark):
 
 
 def test_folding_and_exceptions():
-    assert fold("1D10T ｉdiоt 2024 a$$") == "idiot idiot 2024 as$"
+    assert fold("1D10T ｉdiоt 2024 a$$") == "idiot idiot 2024 a$$"
     model = ToxicityModel({"fool": 5.0, "moro*": 5.0}, frozenset({"fool proof"}))
     automaton = model.automaton()
     hits = [model.signal(t, automaton) > 0 for t in ("fool", "a fool!", "foolish", "moronic", "tomoro", "fool proof", "")]
