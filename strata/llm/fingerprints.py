@@ -64,7 +64,7 @@ def in_order(docs: DataFrame, parts: int) -> DataFrame:
     both = F.array_compact(F.array(F.struct(part.alias("part"), F.lit(False).alias("guest")),
                                    F.when(F.col("host").isNotNull(), F.struct(F.col("host").alias("part"), F.lit(True).alias("guest")))))
     return docs.join(F.broadcast(guests), "doc_id", "left").withColumn("to", F.explode(both)).select(
-        "to.part", "to.guest", "doc_id", "text")
+        F.coalesce("to.part", F.lit(0)).alias("part"), F.coalesce("to.guest", F.lit(False)).alias("guest"), "doc_id", "text")
 
 
 def fingerprint_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",

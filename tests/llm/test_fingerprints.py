@@ -32,7 +32,7 @@ def check(docs):
 
 def test_likeness_estimates_weighted_jaccard(sample):
     for docs in sample.values():
-        errors = [e for e, n in check(docs) if n > 500]
+        errors = [e for e, n in check(docs) if n > 1500]  # enough words for the slots to be contested
         assert sum(e * e for e in errors) / len(errors) < 0.08 ** 2
         assert abs(sum(errors) / len(errors)) < 0.03
 
