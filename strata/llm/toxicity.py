@@ -15,8 +15,8 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import ahocorasick
@@ -44,9 +44,9 @@ _WORD = re.compile(r"[^\W\d_]+")
 #: Lengths of word beginnings that may be lexicon entries, beside whole words.
 PREFIX_CHARS = range(4, 9)
 #: Documents of the sample that must hold an entry, and its least log-odds.
-MIN_SUPPORT, MIN_WEIGHT = 3, 3.0
+MIN_SUPPORT, MIN_WEIGHT = 3, 4.0
 #: Entries that each toxic document of the sample should be found by.
-COVER = 2
+COVER = 3
 
 
 def fold(text: str) -> str:
@@ -64,6 +64,13 @@ def entries_of(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in PREFIX_CHARS if n <= len(word))]
 
 
+def phrases_at(folded: str, first: int) -> list[str]:
+    """The word that begins at ``first`` with the word after it, and with the one before it."""
+    after = _WORD.findall(folded[first:first + 200])[:2]
+    before = _WORD.findall(folded[max(0, first - 100):first])[-1:]
+    return [" ".join(after)] * (len(after) == 2) + [" ".join(before + after[:1])] * len(before)
+
+
 @dataclass
 class ToxicityModel:
     """Lexicon entries with weights, two-word exception phrases, and the curve's level and slope."""
@@ -82,53 +89,52 @@ class ToxicityModel:
         found.make_automaton()
         return found
 
-    def signal(self, text: str, automaton: ahocorasick.Automaton) -> float:
-        """Summed weight of the entries in a text against its length."""
-        folded, total = fold(text), 0.0
+    def hits(self, folded: str, automaton: ahocorasick.Automaton) -> Iterator[tuple[int, float]]:
+        """Where in a folded text words match an entry, and the entry's weight."""
         for last, (entry, prefix, whole) in automaton.iter(folded) if len(automaton) else ():
             first, end = last - len(entry) + 1, last + 1
             if first and folded[first - 1].isalpha():
                 continue
             ends = end == len(folded) or not folded[end].isalpha()
             weight = whole if ends and whole is not None else prefix
-            if weight is None or (self.exceptions and self._excepted(folded, first)):
-                continue
-            total += weight
-        return total / math.log2(8 + len(folded) / 6)
+            if weight is not None:
+                yield first, weight
 
-    def _excepted(self, folded: str, first: int) -> bool:
-        after = _WORD.findall(folded[first:first + 200])[:2]
-        before = _WORD.findall(folded[max(0, first - 100):first])[-1:]
-        return " ".join(after) in self.exceptions or " ".join(before + after[:1]) in self.exceptions
+    def signal(self, text: str, automaton: ahocorasick.Automaton) -> float:
+        """Summed weight of the entries in a text against its length."""
+        folded = fold(text)
+        total = sum(weight for first, weight in self.hits(folded, automaton)
+                    if not self.exceptions or self.exceptions.isdisjoint(phrases_at(folded, first)))
+        return total / math.log2(8 + len(folded) / 6)
 
     def score(self, signal: float) -> float:
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, self.level + self.slope * signal))))
 
 
-def choose_lexicon(docs: list[tuple[set[str], bool]]) -> dict[str, float]:
-    """Entries that mark toxic documents, fewest first.
+def entries_in(folded: str) -> set[str]:
+    return {e for word in set(_WORD.findall(folded)) for e in entries_of(word)}
+
+
+def choose_lexicon(toxic: list[str], clean: list[str]) -> dict[str, float]:
+    """Entries that mark the toxic ones of some folded texts, fewest first.
 
-    Each step takes the entry that finds most toxic documents not yet found
+    Each step takes the entry that finds most toxic texts not yet found
     ``COVER`` times, so chance words of a few copied texts add nothing."""
-    counts = {True: Counter(), False: Counter()}
-    size = Counter(toxic for _, toxic in docs)
-    held = [({e for w in words for e in entries_of(w)}, toxic) for words, toxic in docs]
-    for entries, toxic in held:
-        counts[toxic].update(entries)
-    weight = {e: math.log((n + 0.5) / (size[True] + 1)) - math.log((counts[False][e] + 0.5) / (size[False] + 1))
-              for e, n in counts[True].items() if n >= MIN_SUPPORT}
-    able = sorted((e for e, w in weight.items() if w >= MIN_WEIGHT), key=lambda e: (-counts[True][e] * weight[e], -len(e), e))
-    able = able[:4000]
+    counts = Counter(e for text in toxic for e in entries_in(text))
+    counts = {e: n for e, n in counts.items() if n >= MIN_SUPPORT}
+    others = Counter(e for text in clean for e in entries_in(text) if e in counts)
+    weight = {e: math.log((n + 0.5) / (len(toxic) + 1)) - math.log((others[e] + 0.5) / (len(clean) + 1))
+              for e, n in counts.items()}
+    able = sorted((e for e, w in weight.items() if w >= MIN_WEIGHT), key=lambda e: (-counts[e] * weight[e], -len(e), e))[:4000]
     place = {e: i for i, e in enumerate(able)}
-    toxic_docs = [entries for entries, toxic in held if toxic]
-    holds = np.zeros((len(able), len(toxic_docs)), dtype=np.float32)
-    for column, entries in enumerate(toxic_docs):
-        holds[[place[e] for e in entries if e in place], column] = 1
+    holds = np.zeros((len(able), len(toxic)), dtype=np.float32)
+    for column, text in enumerate(toxic):
+        holds[[place[e] for e in entries_in(text) if e in place], column] = 1
     longer = np.array([len(e) for e in able]) * 1e-3
     weights = np.array([weight[e] for e in able])
-    found, lexicon = np.zeros(len(toxic_docs)), {}
+    found, lexicon = np.zeros(len(toxic), dtype=np.float32), {}
     while len(able):
-        gain = holds @ (found < COVER)
+        gain = holds @ (found < COVER).astype(np.float32)
         best = int(np.argmax(np.where(gain >= MIN_SUPPORT, gain * weights + longer, -1)))
         if gain[best] < MIN_SUPPORT:
             break
@@ -141,15 +147,15 @@ def choose_lexicon(docs: list[tuple[set[str], bool]]) -> dict[str, float]:
     return lexicon
 
 
-def find_exceptions(docs: Iterable[tuple[list[str], bool]], lexicon: dict[str, float]) -> frozenset[str]:
-    """Two-word phrases around an entry that occur in clean documents only."""
-    clean, toxic = defaultdict(set), set()
-    for number, (words, is_toxic) in enumerate(docs):
-        for i, word in enumerate(words):
-            if any(e in lexicon for e in entries_of(word)):
-                for phrase in (" ".join(words[i:i + 2]), " ".join(words[max(0, i - 1):i + 1])):
-                    toxic.add(phrase) if is_toxic else clean[phrase].add(number)
-    return frozenset(p for p, held in clean.items() if " " in p and len(held) >= MIN_SUPPORT and p not in toxic)
+def find_exceptions(toxic: list[str], clean: list[str], model: ToxicityModel) -> frozenset[str]:
+    """Two-word phrases around an entry that occur in clean texts only."""
+    automaton = model.automaton()
+
+    def phrases(text: str) -> set[str]:
+        return {p for first, _ in model.hits(text, automaton) for p in phrases_at(text, first)}
+
+    seen = Counter(p for text in clean for p in phrases(text))
+    return frozenset(p for p, n in seen.items() if n >= MIN_SUPPORT) - {p for text in toxic for p in phrases(text)}
 
 
 def fit_curve(signals: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -175,15 +181,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     sample = F.broadcast(picked[0].unionByName(picked[1]))  # at most as many rows as the two limits allow
     rows = docs.select(F.col(id_column).alias("__id"), F.col(text_column).alias("__text")).join(sample, "__id")
 
-    texts = [(r["__text"] or "", r["__toxic"] == 1) for r in rows.select("__text", "__toxic").toLocalIterator()]
-    words = [(_WORD.findall(fold(text)), toxic) for text, toxic in texts]
-    if len({toxic for _, toxic in words}) < 2:
+    texts: dict[bool, list[str]] = {True: [], False: []}
+    for row in rows.select("__text", "__toxic").toLocalIterator():
+        texts[row["__toxic"] == 1].append(fold(row["__text"] or ""))
+    toxic, clean = texts[True], texts[False]
+    if not toxic or not clean:
         return ToxicityModel()
-    lexicon = choose_lexicon([(set(w), toxic) for w, toxic in words])
-    model = ToxicityModel(lexicon, find_exceptions(words, lexicon))
+    model = ToxicityModel(choose_lexicon(toxic, clean))
+    model.exceptions = find_exceptions(toxic, clean, model)
     automaton = model.automaton()
-    signals = np.array([model.signal(text, automaton) for text, _ in texts])
-    model.level, model.slope = fit_curve(signals, np.array([toxic for _, toxic in texts], dtype=float))
+    signals = np.array([model.signal(text, automaton) for text in toxic + clean])
+    model.level, model.slope = fit_curve(signals, np.repeat([1.0, 0.0], [len(toxic), len(clean)]))
     return model
 
 
