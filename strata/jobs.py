@@ -74,13 +74,7 @@ def extract_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine every rejected extract line of all six tables and return the quarantine."""
     warehouse = Warehouse(spark)
     warehouse.create_layers()
-    # Distinct lines are staged once by file stem so each table reads only its own.
-    by_stem, _ = warehouse.stage("bronze", "_extract_lines", extracts.lines_by_stem(read_extract_lines(spark, folder)),
-                                 partition_by=["stem"])
-    warehouse.replace("bronze", loads.REJECTS_TABLE, extracts.rejected_lines_by_stem(by_stem),
-                      partition_by=["table_name"], register=False)
-    warehouse.drop_staging("bronze", "_extract_lines")
-    return loads.stored_rejects(warehouse)
+    return loads.store_rejects(read_extract_lines(spark, folder), warehouse)
 
 
 def load_bronze(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,22 +131,15 @@ def load_silver(spark: SparkSession, folder: str) -> DataFrame:
 # ----- gold ----------------------------------------------------------------------
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the customer dimension and return it."""
-    warehouse = Warehouse(spark)
-    warehouse.create_layers()
+    """The customer dimension, built from the silver tables."""
     s = _silver(spark, folder)
-    warehouse.replace("gold", "dim_customers",
-                      gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]))
-    return warehouse.table("gold", "dim_customers")
+    return gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
 
 
 def dim_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the product dimension and return it."""
-    warehouse = Warehouse(spark)
-    warehouse.create_layers()
+    """The product dimension, built from the silver tables."""
     s = _silver(spark, folder)
-    warehouse.replace("gold", "dim_products", gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]))
-    return warehouse.table("gold", "dim_products")
+    return gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"])
 
 
 def build_gold(spark: SparkSession, folder: str) -> DataFrame:

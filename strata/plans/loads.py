@@ -2,8 +2,7 @@
 and the whole warehouse refresh.
 
 Every load is a full refresh of each table, in a fixed order, through
-``Warehouse.replace`` (stage, then overwrite), so a failed table keeps its
-previous contents and re-running on the same input leaves the same tables.
+a new version of it, so a failed table keeps its previous contents and re-running on the same input leaves the same tables.
 Each load returns an audit table: rows and seconds per table.
 """
 
@@ -11,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,12 +82,11 @@ def load_bronze_table(lines: DataFrame, table: str, warehouse: Warehouse,
     staged, counts = warehouse.stage("bronze", staging, parsed,
                                      extra={"rejected": F.count_if(F.col(extracts.REJECT_REASON).isNotNull())})
     rejected = int(counts["rejected"])
-    warehouse.publish("bronze", f"{REJECTS_TABLE}/table_name={table}",
-                      extracts.rejected_lines(staged, table).drop("table_name"), register=False, drop=False)
+    warehouse.replace("bronze", f"{REJECTS_TABLE}_{table}", extracts.rejected_lines(staged, table), register=False)
     if max_errors is not None and rejected > max_errors:
         warehouse.drop_staging("bronze", staging)
         raise LoadError(table, f"{rejected} rejected lines exceed max_errors={max_errors}", [])
-    warehouse.publish("bronze", table, extracts.accepted_rows(staged, table), drop=False)
+    warehouse.replace("bronze", table, extracts.accepted_rows(staged, table))
     warehouse.drop_staging("bronze", staging)
     return {"table_name": table, "rows_loaded": int(counts["rows"]) - rejected, "rows_rejected": rejected,
             "seconds": time.monotonic() - start}
@@ -118,7 +117,6 @@ def load_bronze(lines: DataFrame, warehouse: Warehouse, max_errors: int | None =
                 break
     finally:
         warehouse.drop_staging("bronze", "_extract_lines")
-    warehouse.spark.catalog.refreshByPath(warehouse.path("bronze", REJECTS_TABLE))
     return _audit_frame(warehouse.spark, audit, BRONZE_AUDIT)
 
 
@@ -134,8 +132,19 @@ def extract_rejects(lines: DataFrame) -> DataFrame:
 
 
 def stored_rejects(warehouse: Warehouse) -> DataFrame:
-    """The quarantine table as stored by the bronze loads."""
-    return warehouse.table("bronze", REJECTS_TABLE).select("table_name", "file_name", "line_no", "line", "reason")
+    """The rejected lines of each table's last bronze load."""
+    stored = [warehouse.table("bronze", f"{REJECTS_TABLE}_{t}") for t in TABLE_ORDER
+              if warehouse.exists("bronze", f"{REJECTS_TABLE}_{t}")]
+    return reduce(DataFrame.unionByName, stored).select("table_name", "file_name", "line_no", "line", "reason")
+
+
+def store_rejects(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Quarantine the rejected lines of all tables, without loading the tables."""
+    staged, _ = warehouse.stage("bronze", "_rejected", extracts.all_rejected_lines(lines))
+    for table in TABLE_ORDER:
+        warehouse.replace("bronze", f"{REJECTS_TABLE}_{table}", staged.filter(F.col("table_name") == table), register=False)
+    warehouse.drop_staging("bronze", "_rejected")
+    return stored_rejects(warehouse)
 
 
 # ----- silver ----------------------------------------------------------------
@@ -168,21 +177,22 @@ def stored_layer(warehouse: Warehouse, layer: str) -> dict[str, DataFrame]:
 # ----- gold ------------------------------------------------------------------
 
 def publish_gold(silver: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
-    """Publish both dimensions and the fact from one silver snapshot.
+    """Publish both dimensions and the fact from one silver snapshot, together.
 
-    The fact is built from the dimension tables just written, so its keys
-    point at dimension rows of this run."""
+    The fact is built from the dimensions just written.  If any of the three
+    fails, all gold tables stay as they were."""
     warehouse.create_layers()
-    customers = warehouse.replace("gold", "dim_customers",
-                                  dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"],
-                                                silver["erp_loc_a101"]))
-    products = warehouse.replace("gold", "dim_products",
-                                 dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]))
-    fact = warehouse.replace("gold", "fact_sales",
-                             fact_sales(silver["crm_sales_details"], warehouse.table("gold", "dim_products"),
-                                        warehouse.table("gold", "dim_customers"), products.rows, customers.rows))
-    rows = [{"table_name": r.table, "row_count": r.rows} for r in (customers, products, fact)]
-    return _audit_frame(warehouse.spark, rows, ROW_COUNTS)
+
+    def fact() -> DataFrame:
+        (customers, n_customers), (products, n_products) = (warehouse.written[d] for d in ("dim_customers", "dim_products"))
+        return fact_sales(silver["crm_sales_details"], products, customers, n_products, n_customers)
+
+    results = warehouse.replace_star({
+        "dim_customers": lambda: dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]),
+        "dim_products": lambda: dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]),
+        "fact_sales": fact,
+    })
+    return _audit_frame(warehouse.spark, [{"table_name": r.table, "row_count": r.rows} for r in results], ROW_COUNTS)
 
 
 def stored_gold(warehouse: Warehouse, silver: dict[str, DataFrame]) -> GoldModel:

@@ -46,11 +46,11 @@ def file_stem(file_name: str | Column = "file_name") -> Column:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no); repeated deliveries are copies.
+    """One row per (file_name, line_no); repeated lines are equal in all three columns.
 
     A hash aggregate with map-side combine, so repeats are removed before the
     shuffle however many copies one line has."""
-    return lines.groupBy("file_name", "line_no").agg(F.first("line").alias("line"))
+    return lines.select("file_name", "line_no", "line").distinct()
 
 
 def _strip_cr(line: Column) -> Column:
@@ -64,11 +64,11 @@ def _field_problem(name: str, dtype: T.DataType, raw: Column) -> tuple[Column, C
     if type(dtype) in _INTEGER_TYPES:
         target = _INTEGER_TYPES[type(dtype)]
         typed = value.try_cast(target)
-        bad = value.isNotNull() & (~value.rlike(r"^-?[0-9]+$") | typed.isNull())
+        bad = value.isNotNull() & (~value.rlike(r"^-?[0-9]+\z") | typed.isNull())
         kind = "not an integer in range"
     elif isinstance(dtype, (T.DateType, T.TimestampNTZType)):
         day = F.try_to_date(value, "yyyy-MM-dd")
-        bad = value.isNotNull() & (~value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") | day.isNull())
+        bad = value.isNotNull() & (~value.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") | day.isNull())
         typed = day if isinstance(dtype, T.DateType) else day.cast("timestamp_ntz")
         kind = "not a date yyyy-MM-dd"
     elif isinstance(dtype, T.StringType):

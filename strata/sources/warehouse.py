@@ -1,29 +1,37 @@
 """The layered warehouse on shared storage: namespaces, tables and safe replacement.
 
-Tables are Parquet folders under ``{root}/{layer}/{name}`` registered in the
-session catalog as external tables of the ``bronze``, ``silver`` and
-``gold`` namespaces, so dropping a registration never touches the data.  A full refresh never leaves a table half written: the
-new contents are first written to a staging folder of this run, and only
-after that write succeeded is the table overwritten from the staged files.
-A failure while computing a table therefore leaves its previous contents in
-place.  Each replacement reports the rows written, counted by an
-observation on the write itself.
+Every load of a table writes a new version, a Parquet folder of its own under
+``{root}/{layer}/{table}``.  A version counts from the moment its success marker exists, which the
+write adds last, and readers take the newest one.  A load that fails at any point
+therefore leaves the table as it was, results read earlier stay readable, and
+loads of several processes don't disturb each other.  The three gold tables
+share one version and one marker, so the fact's keys always belong to the
+dimensions beside it.  Old versions are kept for running readers; removing them is
+left to the storage's own retention rules.
+
+Tables are also registered in the session catalog as external tables of the
+``bronze``, ``silver`` and ``gold`` namespaces.
 """
 
 from __future__ import annotations
 
 import time
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.session import path_exists, run_id, warehouse_root
+from strata.session import run_id, warehouse_root
 
 LAYERS = ("bronze", "silver", "gold")
 
+#: Gold tables that are only published together, and the folder of their versions.
+STAR_TABLES, STAR = ("dim_customers", "dim_products", "fact_sales"), "star_schema"
+_MARKER = "_SUCCESS"
+
 
 @dataclass
 class WriteResult:
@@ -50,16 +58,35 @@ class Warehouse:
         return f"{self.namespace(layer)}.{name}"
 
     def path(self, layer: str, name: str) -> str:
+        """Folder of a table's versions, or of a table that only grows."""
         return f"{self.root}/{layer}/{name}"
 
     def _staging_path(self, layer: str, name: str) -> str:
         return f"{self.root}/_staging/{self.run}/{layer}/{name}"
 
+    def _files(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        place = jvm.org.apache.hadoop.fs.Path(path)
+        return place, place.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def new_version(self, layer: str, name: str) -> str:
+        """A folder name that sorts after all earlier versions."""
+        return f"{self.path(layer, name)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+    def current(self, layer: str, name: str) -> str | None:
+        """Folder of the newest complete version of a table."""
+        shared = layer == "gold" and name in STAR_TABLES
+        pattern, files = self._files(f"{self.path(layer, STAR if shared else name)}/*/{_MARKER}")
+        found = files.globStatus(pattern) or []
+        if not len(found):
+            return None
+        newest = max((f.getPath().getParent() for f in found), key=lambda folder: folder.getName()).toString()
+        return f"{newest}/{name}" if shared else newest
+
     # -- namespaces and tables ---------------------------------------------------
     def create_layers(self, reset: bool = False) -> None:
-        """Create the three namespaces.  ``reset`` first removes the external
-        table registrations in them; the table folders themselves are never
-        deleted (the next load replaces their contents)."""
+        """Create the three namespaces.  With ``reset`` all tables become empty
+        and their registrations go; earlier versions stay on storage."""
         for layer in LAYERS:
             ns = self.namespace(layer)
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
@@ -67,71 +94,85 @@ class Warehouse:
                 for table in self.spark.catalog.listTables(ns):
                     if (table.tableType or "").upper() == "EXTERNAL":
                         self.spark.sql(f"DROP TABLE IF EXISTS {ns}.{table.name}")
+                self._empty(layer)
+
+    def _empty(self, layer: str) -> None:
+        folder, files = self._files(f"{self.root}/{layer}/*")
+        names = [f.getPath().getName() for f in files.globStatus(folder) or []]
+        for name in names:
+            if name != STAR and self.current(layer, name):
+                self.table(layer, name).limit(0).write.parquet(self.new_version(layer, name))
+        if STAR in names and self.current("gold", STAR_TABLES[0]):
+            self.replace_star({name: (lambda t=self.table("gold", name): t.limit(0)) for name in STAR_TABLES})
 
     def _register(self, layer: str, name: str) -> None:
         qualified = self.qualified(layer, name)
-        if self.spark.catalog.tableExists(qualified):
-            self.spark.catalog.refreshTable(qualified)
-        else:
-            self.spark.catalog.createTable(qualified, path=self.path(layer, name), source="parquet")
+        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        self.spark.catalog.createTable(qualified, path=self.current(layer, name), source="parquet")
 
     def create_table(self, layer: str, name: str, schema: T.StructType) -> None:
         """Create the table empty with its declared schema, replacing any earlier one."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, name)}")
-        empty = self.spark.createDataFrame([], schema)
-        empty.write.mode("overwrite").parquet(self.path(layer, name))
+        self.spark.createDataFrame([], schema).write.parquet(self.new_version(layer, name))
         self._register(layer, name)
 
     def exists(self, layer: str, name: str) -> bool:
-        return path_exists(self.spark, self.path(layer, name))
+        return self.current(layer, name) is not None
 
     def table(self, layer: str, name: str) -> DataFrame:
-        """Full scan of a stored table."""
-        return self.spark.read.parquet(self.path(layer, name))
+        """Full scan of a table's current version."""
+        folder = self.current(layer, name)
+        if folder is None:
+            raise LookupError(f"{self.qualified(layer, name)} has never been loaded")
+        return self.spark.read.parquet(folder)
 
     # -- writes --------------------------------------------------------------
+    def _write(self, df: DataFrame, folder: str, extra: dict | None = None, partition_by: Sequence[str] = ()) -> dict:
+        """Write ``df``; return the metrics observed on the write (``rows`` and ``extra``)."""
+        obs = Observation(f"rows_{uuid.uuid4().hex}")
+        metrics = [F.count(F.lit(1)).alias("rows")] + [agg.alias(k) for k, agg in (extra or {}).items()]
+        writer = df.observe(obs, *metrics).write
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(folder)
+        return dict(obs.get)
+
     def stage(self, layer: str, name: str, df: DataFrame, partition_by: Sequence[str] = (),
               extra: dict | None = None) -> tuple[DataFrame, dict]:
         """Write ``df`` to this run's staging folder; return the staged data and
         the metrics observed on the write (``rows`` and any ``extra`` aggregates)."""
-        obs = Observation(f"rows_{layer}_{name}_{self.run}".replace("-", "_").replace("/", "_").replace("=", "_"))
-        metrics = [F.count(F.lit(1)).alias("rows")] + [agg.alias(k) for k, agg in (extra or {}).items()]
-        writer = df.observe(obs, *metrics).write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
         staged = self._staging_path(layer, name)
-        writer.parquet(staged)
+        metrics = self._write(df, staged, extra, partition_by)
         # Read back with the written schema, so partition values keep their types.
-        return self.spark.read.schema(df.schema).parquet(staged), dict(obs.get)
+        return self.spark.read.schema(df.schema).parquet(staged), metrics
 
-    def publish(self, layer: str, name: str, staged: DataFrame, partition_by: Sequence[str] = (),
-                register: bool = True, drop: bool = True) -> None:
-        """Overwrite the table from already staged data (and, with ``drop``, remove
-        that data's staging folder, named like the table)."""
-        writer = staged.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
+    def replace(self, layer: str, name: str, df: DataFrame, register: bool = True) -> WriteResult:
+        """Replace all rows of a table by a new version, written once."""
+        start = time.monotonic()
+        rows = self._write(df, self.new_version(layer, name))["rows"]
         if register:
             self._register(layer, name)
-        if drop:
-            self.drop_staging(layer, name)
-
-    def replace(self, layer: str, name: str, df: DataFrame, partition_by: Sequence[str] = (),
-                register: bool = True) -> WriteResult:
-        """Replace all rows of a table: stage, then overwrite.  Re-running on the
-        same input leaves the same table."""
-        start = time.monotonic()
-        staged, metrics = self.stage(layer, name, df, partition_by)
-        self.publish(layer, name, staged, partition_by, register)
-        return WriteResult(layer, name, int(metrics["rows"]), time.monotonic() - start)
+        return WriteResult(layer, name, int(rows), time.monotonic() - start)
+
+    def replace_star(self, tables: dict[str, Callable[[], DataFrame]]) -> list[WriteResult]:
+        """Write the gold tables in order into one version and publish them together.
+
+        Later builders can read the tables written before them from ``written``."""
+        folder, results, self.written = self.new_version("gold", STAR), [], {}
+        for name, build in tables.items():
+            start = time.monotonic()
+            rows = int(self._write(build(), f"{folder}/{name}")["rows"])
+            self.written[name] = (self.spark.read.parquet(f"{folder}/{name}"), rows)
+            results.append(WriteResult("gold", name, rows, time.monotonic() - start))
+        marker, files = self._files(f"{folder}/{_MARKER}")
+        files.create(marker).close()
+        for name in tables:
+            self._register("gold", name)
+        return results
 
     def drop_staging(self, layer: str, name: str) -> None:
         # Only this run's own staging folder is ever removed.
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self._staging_path(layer, name))
-        path.getFileSystem(conf).delete(path, True)
+        path, files = self._files(self._staging_path(layer, name))
+        files.delete(path, True)
 
     # -- views ---------------------------------------------------------------
     def publish_view(self, df: DataFrame, name: str) -> None:

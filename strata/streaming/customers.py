@@ -17,7 +17,6 @@ the same buckets again.
 from __future__ import annotations
 
 import datetime as _dt
-import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +26,7 @@ from strata.functions.dates import ntz_literal
 from strata.functions import codes
 from strata.plans.silver import EXAMPLE_AS_OF, SILVER_CUSTOMERS_SQL
 from strata.schemas import BRONZE, LOAD_TIMESTAMP, SILVER
+from strata.streaming.inputs import landed_table
 from strata.session import path_exists, warehouse_root
 
 CUSTOMERS = "crm_cust_info"
@@ -115,9 +115,9 @@ def read_customer_stream(spark: SparkSession, path: str, max_files_per_trigger:
 def stream_customer_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the upsert stream over ``{folder}/crm_cust_info.parquet`` until all
     available input is processed, and return the maintained silver table."""
-    tag = hashlib.sha1(folder.encode()).hexdigest()[:12]
-    root = f"{warehouse_root(spark)}/streams/customer_upsert-{tag}"
-    query = start_customer_upsert_stream(read_customer_stream(spark, folder, file_glob=f"{CUSTOMERS}.parquet"),
+    path, file_name, progress = landed_table(spark, folder, CUSTOMERS)
+    root = f"{warehouse_root(spark)}/streams/customer_upsert-{progress}"
+    query = start_customer_upsert_stream(read_customer_stream(spark, path, file_glob=file_name),
                                          f"{root}/crm_cust_info", f"{root}/_checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{root}/crm_cust_info").select(*[f.name for f in SILVER[CUSTOMERS].fields])

@@ -18,8 +18,6 @@ without losing or repeating lines.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,6 +28,7 @@ from strata.functions.dates import parse_int_date
 from strata.schemas import BRONZE
 from strata.session import warehouse_root
 from strata.sources import extracts
+from strata.streaming.inputs import landed_table
 
 SALES = "crm_sales_details"
 LINES_SCHEMA = T.StructType([
@@ -106,16 +105,12 @@ def start_daily_sales_stream(lines: DataFrame, table_dir: str, checkpoint: str,
     return writer.start()
 
 
-def _stream_root(spark: SparkSession, name: str, folder: str) -> str:
-    tag = hashlib.sha1(folder.encode()).hexdigest()[:12]
-    return f"{warehouse_root(spark)}/streams/{name}-{tag}"
-
-
 def stream_bronze_sales_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the bronze sales stream over ``{folder}/extract_lines.parquet`` until
     all available input is processed, and return the bronze sales rows."""
-    root = _stream_root(spark, "bronze_sales", folder)
-    query = start_bronze_sales_stream(read_lines_stream(spark, folder, file_glob="extract_lines.parquet"),
+    path, file_name, progress = landed_table(spark, folder, "extract_lines")
+    root = f"{warehouse_root(spark)}/streams/bronze_sales-{progress}"
+    query = start_bronze_sales_stream(read_lines_stream(spark, path, file_glob=file_name),
                                       f"{root}/crm_sales_details", f"{root}/extract_rejects",
                                       f"{root}/_checkpoint")
     query.awaitTermination()
@@ -125,8 +120,9 @@ def stream_bronze_sales_job(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_sales_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the daily sales stream over ``{folder}/extract_lines.parquet`` until
     all available input is processed, and return the daily totals."""
-    root = _stream_root(spark, "daily_sales", folder)
-    query = start_daily_sales_stream(read_lines_stream(spark, folder, file_glob="extract_lines.parquet"),
+    path, file_name, progress = landed_table(spark, folder, "extract_lines")
+    root = f"{warehouse_root(spark)}/streams/daily_sales-{progress}"
+    query = start_daily_sales_stream(read_lines_stream(spark, path, file_glob=file_name),
                                      f"{root}/daily_sales", f"{root}/_checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{root}/daily_sales").select("order_date", "lines", "total_sales", "total_quantity")

@@ -102,4 +102,4 @@ def test_layers_tables_and_views(spark):
     assert spark.table("t5_view").count() == 1
     warehouse.create_layers(reset=True)
     assert not spark.catalog.tableExists("t5_silver.scratch_table")
-    assert warehouse.exists("silver", "scratch_table")
+    assert warehouse.table("silver", "scratch_table").count() == 0
