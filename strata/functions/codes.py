@@ -68,10 +68,3 @@ def maps_to_unknown(c: str | Column, mapping: dict[str, str], trim: bool = True)
     """True where ``map_codes`` would return the default."""
     key = normalised_code(c, trim)
     return F.coalesce(~key.isin(list(mapping)), F.lit(True))
-
-
-def sql_case(column: str, mapping: dict[str, str], trim: bool = True, default: str = UNKNOWN) -> str:
-    """The same mapping written as SQL for DuckDB, used by the reference queries."""
-    key = f"upper(trim({column}, ' '))" if trim else f"upper(rtrim({column}, ' '))"
-    arms = " ".join(f"WHEN '{code}' THEN '{label}'" for code, label in mapping.items())
-    return f"CASE {key} {arms} ELSE '{default}' END"

@@ -228,7 +228,7 @@ def layer_row_reconciliation(bronze: dict[str, DataFrame], silver: dict[str, Dat
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the bronze tables.
+# Reference SQL (DuckDB) over the bronze tables and the stored silver and gold tables.
 # --------------------------------------------------------------------------
 
 def _profile_part(table: str, col: str) -> str:

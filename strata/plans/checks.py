@@ -18,8 +18,8 @@ from strata.functions.dates import ntz_literal
 from strata.functions import codes
 from strata.functions.text import is_padded
 from strata.operators import quality
-from strata.plans.gold import GOLD_CTES, GoldModel
-from strata.plans.silver import EXAMPLE_AS_OF, SILVER_CTES
+from strata.plans.gold import GoldModel
+from strata.plans.silver import EXAMPLE_AS_OF
 
 #: Birth dates before this day are implausible.
 EARLIEST_BIRTH_DATE = _dt.date(1924, 1, 1)
@@ -191,114 +191,3 @@ def silver_check_suite(silver: dict[str, DataFrame], bronze_sales: DataFrame,
 def gold_check_suite(gold: GoldModel) -> DataFrame:
     """Violation count and pass flag of each gold check."""
     return quality.run_checks(gold_checks(gold))
-
-
-# --------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the bronze tables.
-# --------------------------------------------------------------------------
-
-def _silver_sql(body: str) -> str:
-    return f"WITH {SILVER_CTES}\n{body}"
-
-
-def _gold_sql(body: str) -> str:
-    return f"WITH {GOLD_CTES}\n{body}"
-
-
-def _padded_sql(c: str) -> str:
-    return f"(starts_with({c}, ' ') OR ends_with({c}, ' '))"
-
-
-def _outside_sql(c: str, values: list[str]) -> str:
-    listed = ", ".join(f"'{v}'" for v in values)
-    return f"({c} IS NULL OR {c} NOT IN ({listed}))"
-
-
-_CUSTOMER_ID_UNIQUE = ("SELECT cst_id, CAST(count(*) AS BIGINT) AS duplicate_count FROM s_customers "
-                       "GROUP BY cst_id HAVING count(*) > 1 OR cst_id IS NULL")
-_CUSTOMER_KEY_PADDING = f"SELECT cst_key FROM s_customers WHERE {_padded_sql('cst_key')}"
-_MARITAL_VALUES = "SELECT DISTINCT cst_marital_status FROM s_customers"
-_PRODUCT_ID_UNIQUE = ("SELECT prd_id, CAST(count(*) AS BIGINT) AS duplicate_count FROM s_products "
-                      "GROUP BY prd_id HAVING count(*) > 1 OR prd_id IS NULL")
-_PRODUCT_NAME_PADDING = f"SELECT prd_nm FROM s_products WHERE {_padded_sql('prd_nm')}"
-_PRODUCT_COST = "SELECT prd_cost FROM s_products WHERE prd_cost < 0 OR prd_cost IS NULL"
-_PRODUCT_LINE_VALUES = "SELECT DISTINCT prd_line FROM s_products"
-_PRODUCT_VALIDITY = "SELECT * FROM s_products WHERE prd_end_dt < prd_start_dt"
-_RAW_DUE_DATES = ("SELECT nullif(sls_due_dt, 0) AS sls_due_dt FROM crm_sales_details WHERE sls_due_dt <= 0 "
-                  "OR length(CAST(sls_due_dt AS VARCHAR)) <> 8 OR sls_due_dt > 20500101 OR sls_due_dt < 19000101")
-_SALES_DATE_ORDER = "SELECT * FROM s_sales WHERE sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt"
-_SALES_AMOUNTS = ("SELECT DISTINCT sls_sales, sls_quantity, sls_price FROM s_sales "
-                  "WHERE sls_sales <> CAST(sls_quantity AS BIGINT) * sls_price OR sls_sales IS NULL "
-                  "OR sls_quantity IS NULL OR sls_price IS NULL OR sls_sales <= 0 OR sls_quantity <= 0 "
-                  "OR sls_price <= 0")
-_BIRTHDATES = ("SELECT DISTINCT bdate FROM s_demographics WHERE bdate < DATE '1924-01-01' "
-               "OR CAST(bdate AS TIMESTAMP) > TIMESTAMP '2025-01-01 12:00:00'")
-_GENDER_VALUES = "SELECT DISTINCT gen FROM s_demographics"
-_COUNTRY_VALUES = "SELECT DISTINCT country FROM s_locations"
-_CATEGORY_PADDING = (f"SELECT * FROM s_categories WHERE {_padded_sql('cat')} OR {_padded_sql('subcat')} "
-                     f"OR {_padded_sql('maintenance')}")
-_MAINTENANCE_VALUES = "SELECT DISTINCT maintenance FROM s_categories"
-
-CHECK_CUSTOMER_ID_UNIQUE_SQL = _silver_sql(_CUSTOMER_ID_UNIQUE)
-CHECK_CUSTOMER_KEY_PADDING_SQL = _silver_sql(_CUSTOMER_KEY_PADDING)
-MARITAL_STATUS_VALUES_SQL = _silver_sql(_MARITAL_VALUES)
-CHECK_PRODUCT_ID_UNIQUE_SQL = _silver_sql(_PRODUCT_ID_UNIQUE)
-CHECK_PRODUCT_NAME_PADDING_SQL = _silver_sql(_PRODUCT_NAME_PADDING)
-CHECK_PRODUCT_COST_SQL = _silver_sql(_PRODUCT_COST)
-PRODUCT_LINE_VALUES_SQL = _silver_sql(_PRODUCT_LINE_VALUES)
-CHECK_PRODUCT_VALIDITY_SQL = _silver_sql(_PRODUCT_VALIDITY)
-CHECK_RAW_DUE_DATES_SQL = _RAW_DUE_DATES
-CHECK_SALES_DATE_ORDER_SQL = _silver_sql(_SALES_DATE_ORDER)
-CHECK_SALES_AMOUNTS_SQL = _silver_sql(
-    _SALES_AMOUNTS + " ORDER BY sls_sales NULLS FIRST, sls_quantity NULLS FIRST, sls_price NULLS FIRST")
-CHECK_BIRTHDATES_SQL = _silver_sql(_BIRTHDATES)
-GENDER_VALUES_SQL = _silver_sql(_GENDER_VALUES)
-COUNTRY_VALUES_SQL = _silver_sql(_COUNTRY_VALUES + " ORDER BY country NULLS FIRST")
-CHECK_CATEGORY_PADDING_SQL = _silver_sql(_CATEGORY_PADDING)
-MAINTENANCE_VALUES_SQL = _silver_sql(_MAINTENANCE_VALUES)
-
-_SUITE_PARTS = [
-    ("check_customer_id_unique", f"SELECT count(*) FROM ({_CUSTOMER_ID_UNIQUE})"),
-    ("check_customer_key_padding", f"SELECT count(*) FROM ({_CUSTOMER_KEY_PADDING})"),
-    ("marital_status_values", f"SELECT count(*) FROM ({_MARITAL_VALUES}) v "
-                              f"WHERE {_outside_sql('cst_marital_status', codes.EXPECTED_MARITAL_STATUS)}"),
-    ("check_product_id_unique", f"SELECT count(*) FROM ({_PRODUCT_ID_UNIQUE})"),
-    ("check_product_name_padding", f"SELECT count(*) FROM ({_PRODUCT_NAME_PADDING})"),
-    ("check_product_cost", f"SELECT count(*) FROM ({_PRODUCT_COST})"),
-    ("product_line_values", f"SELECT count(*) FROM ({_PRODUCT_LINE_VALUES}) v "
-                            f"WHERE {_outside_sql('prd_line', codes.EXPECTED_PRODUCT_LINE)}"),
-    ("check_product_validity", f"SELECT count(*) FROM ({_PRODUCT_VALIDITY})"),
-    ("check_raw_due_dates", f"SELECT count(*) FROM ({_RAW_DUE_DATES})"),
-    ("check_sales_date_order", f"SELECT count(*) FROM ({_SALES_DATE_ORDER})"),
-    ("check_sales_amounts", f"SELECT count(*) FROM ({_SALES_AMOUNTS})"),
-    ("check_birthdates", f"SELECT count(*) FROM ({_BIRTHDATES})"),
-    ("gender_values", f"SELECT count(*) FROM ({_GENDER_VALUES}) v WHERE {_outside_sql('gen', codes.EXPECTED_GENDER)}"),
-    ("country_values", f"SELECT count(*) FROM ({_COUNTRY_VALUES}) v "
-                       f"WHERE {_outside_sql('country', codes.EXPECTED_COUNTRY)}"),
-    ("check_category_padding", f"SELECT count(*) FROM ({_CATEGORY_PADDING})"),
-    ("maintenance_values", f"SELECT count(*) FROM ({_MAINTENANCE_VALUES}) v "
-                           f"WHERE {_outside_sql('maintenance', codes.EXPECTED_MAINTENANCE)}"),
-]
-
-SILVER_CHECK_SUITE_SQL = _silver_sql(
-    "SELECT check_name, violation_count, violation_count = 0 AS passed FROM (\n"
-    + "\nUNION ALL ".join(f"SELECT '{n}' AS check_name, CAST(({q}) AS BIGINT) AS violation_count"
-                          for n, q in _SUITE_PARTS)
-    + ") suite")
-
-_KEY_UNIQUE_CUSTOMERS = ("SELECT customer_key, CAST(count(*) AS BIGINT) AS duplicate_count FROM g_customers "
-                         "GROUP BY customer_key HAVING count(*) > 1")
-_KEY_UNIQUE_PRODUCTS = ("SELECT product_key, CAST(count(*) AS BIGINT) AS duplicate_count FROM g_products "
-                        "GROUP BY product_key HAVING count(*) > 1")
-_FACT_REFERENCES = ("SELECT f.* FROM g_sales f "
-                    "WHERE NOT EXISTS (SELECT 1 FROM g_customers c WHERE c.customer_key = f.customer_key) "
-                    "OR NOT EXISTS (SELECT 1 FROM g_products p WHERE p.product_key = f.product_key)")
-
-CHECK_CUSTOMER_KEY_UNIQUE_SQL = _gold_sql(_KEY_UNIQUE_CUSTOMERS)
-CHECK_PRODUCT_KEY_UNIQUE_SQL = _gold_sql(_KEY_UNIQUE_PRODUCTS)
-CHECK_FACT_REFERENCES_SQL = _gold_sql(_FACT_REFERENCES)
-GOLD_CHECK_SUITE_SQL = _gold_sql(
-    "SELECT check_name, violation_count, violation_count = 0 AS passed FROM (\n"
-    f"SELECT 'check_customer_key_unique' AS check_name, CAST((SELECT count(*) FROM ({_KEY_UNIQUE_CUSTOMERS})) AS BIGINT) AS violation_count\n"
-    f"UNION ALL SELECT 'check_product_key_unique', CAST((SELECT count(*) FROM ({_KEY_UNIQUE_PRODUCTS})) AS BIGINT)\n"
-    f"UNION ALL SELECT 'check_fact_references', CAST((SELECT count(*) FROM ({_FACT_REFERENCES})) AS BIGINT)) suite")

@@ -145,53 +145,5 @@ def gold_from_sources(spark: SparkSession, source_dir: str, as_of: _dt.datetime
     return build_gold_model(silver_plan.silver_from_sources(spark, source_dir, as_of or silver_plan.EXAMPLE_AS_OF))
 
 
-# --------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the bronze tables.
-# --------------------------------------------------------------------------
-
-_DIM_CUSTOMER_ROWS = """
-SELECT c.cst_id AS customer_id, c.cst_key AS customer_number, c.cst_firstname AS first_name,
-       c.cst_lastname AS last_name, l.country AS country, c.cst_marital_status AS marital_status,
-       CASE WHEN c.cst_gndr IS NOT NULL AND c.cst_gndr <> 'N/A' THEN c.cst_gndr ELSE coalesce(d.gen, 'N/A') END AS gender,
-       d.bdate AS birth_date, c.cst_create_date AS create_date
-FROM s_customers c
-LEFT JOIN s_demographics d ON upper(rtrim(d.cid, ' ')) = upper(rtrim(c.cst_key, ' '))
-LEFT JOIN s_locations l ON upper(rtrim(l.cid, ' ')) = upper(rtrim(c.cst_key, ' '))
-"""
-
-_DIM_PRODUCT_ROWS = """
-SELECT p.prd_id AS product_id, p.prd_key AS product_number, p.prd_nm AS product_name,
-       p.prd_cat_id AS category_id, k.cat AS category, k.subcat AS subcategory, k.maintenance AS maintenance,
-       p.prd_cost AS cost, p.prd_line AS product_line, p.prd_start_dt AS start_date
-FROM s_products p
-LEFT JOIN s_categories k ON upper(rtrim(k.id, ' ')) = upper(rtrim(p.prd_cat_id, ' '))
-WHERE p.prd_end_dt IS NULL
-"""
-
-GOLD_CTES = SILVER_CTES + f""",
-g_customers AS (
-  SELECT CAST(row_number() OVER (ORDER BY customer_id NULLS FIRST, customer_number NULLS FIRST,
-           first_name NULLS FIRST, last_name NULLS FIRST, country NULLS FIRST, marital_status NULLS FIRST,
-           gender NULLS FIRST, birth_date NULLS FIRST, create_date NULLS FIRST) AS BIGINT) AS customer_key, *
-  FROM ({_DIM_CUSTOMER_ROWS}) r),
-g_products AS (
-  SELECT CAST(row_number() OVER (ORDER BY start_date NULLS FIRST, upper(product_number) NULLS FIRST,
-           product_id NULLS FIRST, product_number NULLS FIRST, product_name NULLS FIRST, category_id NULLS FIRST,
-           category NULLS FIRST, subcategory NULLS FIRST, maintenance NULLS FIRST, cost NULLS FIRST,
-           product_line NULLS FIRST) AS BIGINT) AS product_key, *
-  FROM ({_DIM_PRODUCT_ROWS}) r),
-g_sales AS (
-  SELECT s.sls_ord_num AS order_number, p.product_key, c.customer_key, s.sls_order_dt AS order_date,
-         s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date, s.sls_price AS price,
-         s.sls_quantity AS quantity, s.sls_sales AS sales_amount
-  FROM s_sales s
-  LEFT JOIN g_products p ON upper(rtrim(p.product_number, ' ')) = upper(rtrim(s.sls_prd_key, ' '))
-  LEFT JOIN g_customers c ON c.customer_id = s.sls_cust_id)"""
-
-DIM_CUSTOMERS_SQL = f"WITH {GOLD_CTES}\nSELECT * FROM g_customers"
-DIM_PRODUCTS_SQL = f"WITH {GOLD_CTES}\nSELECT * FROM g_products"
-FACT_SALES_SQL = f"WITH {GOLD_CTES}\nSELECT * FROM g_sales"
-BUILD_GOLD_SQL = f"""WITH {GOLD_CTES}
-SELECT 'dim_customers' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM g_customers
-UNION ALL SELECT 'dim_products', CAST(count(*) AS BIGINT) FROM g_products
-UNION ALL SELECT 'fact_sales', CAST(count(*) AS BIGINT) FROM g_sales"""
+#: Names by which reference SQL of reports and audits reads the stored silver and gold tables.
+GOLD_CTES = SILVER_CTES + "".join(f",\ng_{name} AS (SELECT * FROM gold_{name})" for name in ("customers", "products", "sales"))

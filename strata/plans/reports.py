@@ -380,7 +380,7 @@ def basket_product_pairs(sales: DataFrame, min_orders: int = 2) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the bronze tables.
+# Reference SQL (DuckDB) over the bronze tables and the stored silver and gold tables.
 # --------------------------------------------------------------------------
 
 def _gold(body: str) -> str:

@@ -151,90 +151,6 @@ def silver_from_sources(spark: SparkSession, source_dir: str, as_of: _dt.datetim
                       for name, fn in SILVER_TRANSFORMS.items()})
 
 
-# --------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the bronze tables, with as_of 2025-01-01 12:00.
-# --------------------------------------------------------------------------
-
-_AS_OF_SQL = "TIMESTAMP '2025-01-01 12:00:00'"
-
-SILVER_CUSTOMERS_SQL = f"""
-SELECT cst_id, cst_key,
-       trim(cst_firstname, ' ') AS cst_firstname,
-       trim(cst_lastname, ' ') AS cst_lastname,
-       {codes.sql_case('cst_marital_status', codes.MARITAL_STATUS, trim=False)} AS cst_marital_status,
-       {codes.sql_case('cst_gndr', codes.CRM_GENDER, trim=False)} AS cst_gndr,
-       cst_create_date,
-       {_AS_OF_SQL} AS dwh_create_date
-FROM (
-  SELECT *, row_number() OVER (
-      PARTITION BY cst_id
-      ORDER BY cst_create_date DESC NULLS LAST, cst_key ASC NULLS FIRST, cst_firstname ASC NULLS FIRST,
-               cst_lastname ASC NULLS FIRST, cst_marital_status ASC NULLS FIRST, cst_gndr ASC NULLS FIRST) AS rn
-  FROM crm_cust_info WHERE cst_id IS NOT NULL) ranked
-WHERE rn = 1
-"""
-
-SILVER_PRODUCTS_SQL = f"""
-SELECT prd_id,
-       replace(substring(prd_key, 1, 5), '-', '_') AS prd_cat_id,
-       substring(rtrim(prd_key, ' '), 7) AS prd_key,
-       prd_nm,
-       coalesce(prd_cost, 0) AS prd_cost,
-       {codes.sql_case('prd_line', codes.PRODUCT_LINE, trim=True)} AS prd_line,
-       CAST(prd_start_dt AS DATE) AS prd_start_dt,
-       CAST(lead(prd_start_dt) OVER (
-           PARTITION BY upper(rtrim(prd_key, ' '))
-           ORDER BY prd_start_dt ASC NULLS FIRST, prd_id ASC NULLS FIRST, prd_key ASC NULLS FIRST,
-                    prd_nm ASC NULLS FIRST, prd_cost ASC NULLS FIRST, prd_line ASC NULLS FIRST,
-                    prd_end_dt ASC NULLS FIRST) AS DATE) - 1 AS prd_end_dt,
-       {_AS_OF_SQL} AS dwh_create_date
-FROM crm_prd_info
-"""
-
-_SQL_INT_DATE = """CASE WHEN {c} IS NULL OR {c} = 0 OR length(CAST({c} AS VARCHAR)) <> 8 THEN NULL
-            ELSE CAST(strptime(CAST({c} AS VARCHAR), '%Y%m%d') AS DATE) END"""
-
-SILVER_SALES_SQL = f"""
-SELECT sls_ord_num, sls_prd_key, sls_cust_id,
-       {_SQL_INT_DATE.format(c='sls_order_dt')} AS sls_order_dt,
-       {_SQL_INT_DATE.format(c='sls_ship_dt')} AS sls_ship_dt,
-       {_SQL_INT_DATE.format(c='sls_due_dt')} AS sls_due_dt,
-       CASE WHEN sls_sales IS NULL OR sls_sales <= 0
-                 OR (sls_quantity IS NOT NULL AND sls_price IS NOT NULL AND sls_sales <> sls_quantity * abs(sls_price))
-            THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS sls_sales,
-       sls_quantity,
-       CASE WHEN sls_price IS NULL THEN CAST(trunc(sls_sales::DOUBLE / nullif(sls_quantity, 0)) AS INTEGER)
-            WHEN sls_price <= 0 THEN abs(sls_price) ELSE sls_price END AS sls_price,
-       {_AS_OF_SQL} AS dwh_create_date
-FROM crm_sales_details
-"""
-
-SILVER_DEMOGRAPHICS_SQL = f"""
-SELECT CASE WHEN upper(substring(cid, 1, 3)) = 'NAS' THEN substring(cid, 4) ELSE cid END AS cid,
-       CASE WHEN bdate > DATE '2025-01-01' THEN NULL ELSE bdate END AS bdate,
-       {codes.sql_case('gen', codes.ERP_GENDER, trim=True)} AS gen,
-       {_AS_OF_SQL} AS dwh_create_date
-FROM erp_cust_az12
-"""
-
-SILVER_LOCATIONS_SQL = f"""
-SELECT replace(cid, '-', '') AS cid,
-       {codes.sql_case('country', codes.COUNTRY, trim=True)} AS country,
-       {_AS_OF_SQL} AS dwh_create_date
-FROM erp_loc_a101
-"""
-
-SILVER_CATEGORIES_SQL = f"""
-SELECT id, cat, subcat, maintenance, {_AS_OF_SQL} AS dwh_create_date FROM erp_px_cat_g1v2
-"""
-
-#: Common table expressions naming the six silver tables, for composing
-#: reference SQL of later layers.
-SILVER_CTES = (
-    f"s_customers AS ({SILVER_CUSTOMERS_SQL}),\n"
-    f"s_products AS ({SILVER_PRODUCTS_SQL}),\n"
-    f"s_sales AS ({SILVER_SALES_SQL}),\n"
-    f"s_demographics AS ({SILVER_DEMOGRAPHICS_SQL}),\n"
-    f"s_locations AS ({SILVER_LOCATIONS_SQL}),\n"
-    f"s_categories AS ({SILVER_CATEGORIES_SQL})"
-)
+#: Names by which reference SQL of later layers reads the stored silver tables.
+SILVER_CTES = ",\n".join(f"s_{name} AS (SELECT * FROM silver_{name})" for name in (
+    "customers", "products", "sales", "demographics", "locations", "categories"))

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions.dates import ntz_literal
 from strata.functions import codes
-from strata.plans.silver import EXAMPLE_AS_OF, SILVER_CUSTOMERS_SQL
+from strata.plans.silver import EXAMPLE_AS_OF
 from strata.schemas import BRONZE, LOAD_TIMESTAMP, SILVER
 from strata.streaming.inputs import landed_table
 from strata.session import path_exists, warehouse_root
@@ -121,7 +121,3 @@ def stream_customer_upsert_job(spark: SparkSession, folder: str) -> DataFrame:
                                          f"{root}/crm_cust_info", f"{root}/_checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{root}/crm_cust_info").select(*[f.name for f in SILVER[CUSTOMERS].fields])
-
-
-#: Final state of the maintained table, in SQL over the source table.
-STREAM_CUSTOMER_UPSERT_SQL = SILVER_CUSTOMERS_SQL

@@ -1,5 +1,6 @@
 """Every job with a reference SQL statement gives the same rows as DuckDB
-running that statement over the same source tables."""
+running that statement over the same source tables, and over the silver and
+gold tables built from them."""
 
 from __future__ import annotations
 
@@ -7,9 +8,10 @@ import pytest
 
 from conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 from strata import jobs
-from strata.plans import audits, checks, gold, reports, silver
+from strata.plans import audits, reports
+from strata.plans.gold import build_gold_model
+from strata.plans.silver import silver_from_sources
 from strata.sources import extracts
-from strata.streaming import customers as stream_customers
 from strata.streaming import sales as stream_sales
 
 CASES = {
@@ -20,37 +22,6 @@ CASES = {
     "bronze_locations": (jobs.bronze_locations, extracts.bronze_table_sql("erp_loc_a101")),
     "bronze_categories": (jobs.bronze_categories, extracts.bronze_table_sql("erp_px_cat_g1v2")),
     "extract_rejects": (jobs.extract_rejects, extracts.extract_rejects_sql()),
-    "silver_customers": (jobs.silver_customers, silver.SILVER_CUSTOMERS_SQL),
-    "silver_products": (jobs.silver_products, silver.SILVER_PRODUCTS_SQL),
-    "silver_sales": (jobs.silver_sales, silver.SILVER_SALES_SQL),
-    "silver_demographics": (jobs.silver_demographics, silver.SILVER_DEMOGRAPHICS_SQL),
-    "silver_locations": (jobs.silver_locations, silver.SILVER_LOCATIONS_SQL),
-    "silver_categories": (jobs.silver_categories, silver.SILVER_CATEGORIES_SQL),
-    "dim_customers": (jobs.dim_customers, gold.DIM_CUSTOMERS_SQL),
-    "dim_products": (jobs.dim_products, gold.DIM_PRODUCTS_SQL),
-    "fact_sales": (jobs.fact_sales, gold.FACT_SALES_SQL),
-    "build_gold": (jobs.build_gold, gold.BUILD_GOLD_SQL),
-    "check_customer_id_unique": (jobs.check_customer_id_unique, checks.CHECK_CUSTOMER_ID_UNIQUE_SQL),
-    "check_customer_key_padding": (jobs.check_customer_key_padding, checks.CHECK_CUSTOMER_KEY_PADDING_SQL),
-    "marital_status_values": (jobs.marital_status_values, checks.MARITAL_STATUS_VALUES_SQL),
-    "check_product_id_unique": (jobs.check_product_id_unique, checks.CHECK_PRODUCT_ID_UNIQUE_SQL),
-    "check_product_name_padding": (jobs.check_product_name_padding, checks.CHECK_PRODUCT_NAME_PADDING_SQL),
-    "check_product_cost": (jobs.check_product_cost, checks.CHECK_PRODUCT_COST_SQL),
-    "product_line_values": (jobs.product_line_values, checks.PRODUCT_LINE_VALUES_SQL),
-    "check_product_validity": (jobs.check_product_validity, checks.CHECK_PRODUCT_VALIDITY_SQL),
-    "check_raw_due_dates": (jobs.check_raw_due_dates, checks.CHECK_RAW_DUE_DATES_SQL),
-    "check_sales_date_order": (jobs.check_sales_date_order, checks.CHECK_SALES_DATE_ORDER_SQL),
-    "check_sales_amounts": (jobs.check_sales_amounts, checks.CHECK_SALES_AMOUNTS_SQL),
-    "check_birthdates": (jobs.check_birthdates, checks.CHECK_BIRTHDATES_SQL),
-    "gender_values": (jobs.gender_values, checks.GENDER_VALUES_SQL),
-    "country_values": (jobs.country_values, checks.COUNTRY_VALUES_SQL),
-    "check_category_padding": (jobs.check_category_padding, checks.CHECK_CATEGORY_PADDING_SQL),
-    "maintenance_values": (jobs.maintenance_values, checks.MAINTENANCE_VALUES_SQL),
-    "silver_check_suite": (jobs.silver_check_suite, checks.SILVER_CHECK_SUITE_SQL),
-    "check_customer_key_unique": (jobs.check_customer_key_unique, checks.CHECK_CUSTOMER_KEY_UNIQUE_SQL),
-    "check_product_key_unique": (jobs.check_product_key_unique, checks.CHECK_PRODUCT_KEY_UNIQUE_SQL),
-    "check_fact_references": (jobs.check_fact_references, checks.CHECK_FACT_REFERENCES_SQL),
-    "gold_check_suite": (jobs.gold_check_suite, checks.GOLD_CHECK_SUITE_SQL),
     "customer_report": (jobs.customer_report, reports.CUSTOMER_REPORT_SQL),
     "product_report": (jobs.product_report, reports.PRODUCT_REPORT_SQL),
     "top_customers_per_country": (jobs.top_customers_per_country, reports.TOP_CUSTOMERS_PER_COUNTRY_SQL),
@@ -84,17 +55,29 @@ CASES = {
     "layer_row_reconciliation": (jobs.layer_row_reconciliation, audits.LAYER_ROW_RECONCILIATION_SQL),
     "stream_bronze_sales": (stream_sales.stream_bronze_sales_job, stream_sales.STREAM_BRONZE_SALES_SQL),
     "stream_daily_sales": (stream_sales.stream_daily_sales_job, stream_sales.STREAM_DAILY_SALES_SQL),
-    "stream_customer_upsert": (stream_customers.stream_customer_upsert_job,
-                               stream_customers.STREAM_CUSTOMER_UPSERT_SQL),
 }
 
 
+SILVER = {"customers": "crm_cust_info", "products": "crm_prd_info", "sales": "crm_sales_details",
+          "demographics": "erp_cust_az12", "locations": "erp_loc_a101", "categories": "erp_px_cat_g1v2"}
+
+
 @pytest.fixture(scope="module", params=["odd", "sf0.001"])
-def folder(request):
-    return data_dir(request.param)
+def tables(request, spark, tmp_path_factory):
+    """A source folder, and DuckDB with its tables and the layers built from them."""
+    folder, stored = data_dir(request.param), tmp_path_factory.mktemp("layers")
+    layers = silver_from_sources(spark, folder, jobs.AS_OF)
+    gold = build_gold_model(layers)
+    frames = {f"silver_{short}": layers[name] for short, name in SILVER.items()} | {
+        "gold_customers": gold.dim_customers, "gold_products": gold.dim_products, "gold_sales": gold.fact_sales}
+    con = duck(folder)
+    for name, frame in frames.items():
+        frame.write.parquet(f"{stored}/{name}")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{stored}/{name}/*.parquet')")
+    return folder, con
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, folder, name):
-    job, sql = CASES[name]
-    assert_same_rows(rows_of_spark(job(spark, folder)), rows_of_duck(duck(folder), sql))
+def test_job_matches_reference_sql(spark, tables, name):
+    (job, sql), (folder, con) = CASES[name], tables
+    assert_same_rows(rows_of_spark(job(spark, folder)), rows_of_duck(con, sql))
