@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.positions import source_key
 from strata.llm.scratch import pin
+from strata.operators.model import bounded_broadcast
 
 #: White space between words, as a character class and as characters.
 SPACE_CLASS, SPACES = r"[\x20\x09-\x0D]", " \t\n\x0b\f\r"
@@ -113,6 +114,6 @@ def apply_quality_rules(docs: DataFrame, id_column: str = "doc_id", text_column:
     measured = pin(measured.withColumn("base_failed", base_failed).withColumn(
         "failed", F.col("base_failed") | (100 * F.col("n_symbols") > MAX_SYMBOL_PERCENT * F.col("word_chars"))
         | (100 * F.col("n_dup_lines") > MAX_DUP_LINE_PERCENT * F.col("n_lines"))))
-    return (measured.join(judge_hosts(measured, max_host_rate), "host")
+    return (measured.join(bounded_broadcast(judge_hosts(measured, max_host_rate)), "host")
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                     (~F.col("base_failed") & F.col("host_ok")).alias("kept"), "host_rate"))
