@@ -30,7 +30,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from strata.llm.tokenizer import MEMO_WORDS, PLAIN_WORD, read_tokenizer, split_words
+from strata.llm.tokenizer import MEMO_WORDS, PLAIN_WORD, letter_symbols, pieces, read_tokenizer, split_words
 
 #: Characters of a chunk; longer texts are counted chunk by chunk.
 CHUNK_CHARS = 1 << 16
@@ -143,13 +143,11 @@ class TokenCounter(dict):
         self.transducer = TokenTransducer(parts["model"])
         special = sorted((t["content"] for t in parts["added_tokens"]), key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
-        self.plain = self._pieces("Éa.") == self._pieces("éa") + self._pieces(".")
-        letters = [chr(c) for c in range(0xC0, 0x100) if chr(c).islower()]
-        self.symbols = str.maketrans({c: "".join(self._pieces(c)) for c in letters})
+        self.plain = all(self._pieces("Éa" + marks) == self._pieces("éa") + self._pieces(marks) for marks in (".", ",***"))
+        self.symbols = letter_symbols(self.tokenizer)
 
     def _pieces(self, text: str) -> list[str]:
-        plain = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
-        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain) if piece]
+        return pieces(self.tokenizer, text)
 
     def __missing__(self, word: str) -> int:
         if len(self) >= MEMO_WORDS:

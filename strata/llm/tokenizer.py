@@ -16,8 +16,8 @@ from tokenizers import Tokenizer
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 _WHITE = re.compile(r"[^\S\x1c-\x1f]+")
 
-#: Latin letters with at most one mark behind them, as most words of a text are.
-PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
+#: Latin letters, then ASCII marks other than the apostrophe, as most words of a text are.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 #: Entries a word memo may hold before it starts anew.
 MEMO_WORDS = 800_000
@@ -29,6 +29,20 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
+def pieces(tokenizer: Tokenizer, text: str) -> list[str]:
+    """The parts of ``text`` that the tokenizer's model encodes one by one, as the model reads them."""
+    plain = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+    if not tokenizer.pre_tokenizer:
+        return [plain]
+    return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(plain) if piece]
+
+
+def letter_symbols(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the model reads small Latin letters with accents, for ``str.translate``."""
+    letters = [chr(c) for c in range(0xC0, 0x100) if chr(c).islower()]
+    return str.maketrans({c: "".join(pieces(tokenizer, c)) for c in letters})
+
+
 def split_words(text: str) -> list[str]:
     """The pieces of ``text`` between white space, as a tokenizer sees white space."""
     if any(c in text for c in _SEPARATORS):
@@ -52,17 +66,25 @@ class TokenIds(dict):
         probe = ("one", "two.", "3x")
         apart = [i for w in probe for i in self._ids(w)]
         self.by_word = all(self._ids(gap.join(probe)) == apart for gap in (" ", "\n", "\t  "))
-        self.plain = self._ids("Éa.") == self._ids("éa") + self._ids(".")
+        self.plain = all(self._ids("Éa" + marks) == self._ids("éa") + self._ids(marks) for marks in (".", ",***"))
+        self.symbols = letter_symbols(self.tokenizer)
+        #: Whether a word of small letters can go straight to the model, which takes a third of the time.
+        self.direct = self.plain and all(self._model_ids(w) == self._ids(w) for w in ("one", "straße", "éa"))
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _model_ids(self, word: str) -> list[int]:
+        return [token.id for token in self.tokenizer.model.tokenize(word.translate(self.symbols))]
+
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MEMO_WORDS:
             self.clear()
         plain = self.plain and PLAIN_WORD.fullmatch(word)
         if plain and (base := plain[1].lower()) != word:
             ids = self[base] + (self[plain[2]] if plain[2] else b"")
+        elif plain and self.direct:
+            ids = np.array(self._model_ids(word), dtype=self.dtype).tobytes()
         else:
             ids = np.array(self._ids(word), dtype=self.dtype).tobytes()
         self[word] = ids
