@@ -257,6 +257,12 @@ def basket_product_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return reports.basket_product_pairs(_silver(spark, folder)["crm_sales_details"])
 
 
+def product_margin_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly revenue, cost and margin per product number."""
+    s = _silver(spark, folder)
+    return reports.product_margin_by_year(s["crm_sales_details"], s["crm_prd_info"])
+
+
 # ----- audits --------------------------------------------------------------------
 
 def bronze_padding_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -316,6 +322,17 @@ def erp_natural_key_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return audits.erp_natural_key_duplicates(s["erp_cust_az12"], s["erp_loc_a101"])
 
 
+def product_category_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Products whose number occurs under several category ids."""
+    return audits.product_category_mismatch(_gold(spark, folder).dim_products)
+
+
+def customer_source_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers missing from a source or with conflicting genders."""
+    s = _silver(spark, folder)
+    return audits.customer_source_reconciliation(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+
+
 def layer_row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of each source table through bronze, silver and gold."""
     g = _gold(spark, folder)

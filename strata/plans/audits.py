@@ -227,6 +227,37 @@ def layer_row_reconciliation(bronze: dict[str, DataFrame], silver: dict[str, Dat
     return spark.createDataFrame(rows, schema)
 
 
+def product_category_mismatch(products: DataFrame) -> DataFrame:
+    """Rows of the product dimension whose product number also occurs under another category id.
+
+    Sales carry the product number alone, so such numbers double their fact lines."""
+    rows = products.withColumn("__number", match_key("product_number"))
+    groups = (rows.groupBy("__number").agg(F.countDistinct(match_key("category_id")).alias("category_ids"))
+              .filter(F.col("__number").isNotNull() & (F.col("category_ids") > 1)))
+    return rows.join(groups, "__number").select("product_key", "product_id", "product_number", "category_id", "category",
+                                                "subcategory", "category_ids")
+
+
+def customer_source_reconciliation(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """Customer numbers that are missing from a source or whose CRM and ERP genders disagree.
+
+    All three sources are counted in one aggregate over their union, which needs no join."""
+    nothing = F.lit(None).cast("string")
+    sources = [(customers, "cst_key", F.col("cst_gndr")), (demographics, "cid", F.col("gen")), (locations, "cid", nothing)]
+    rows = reduce(DataFrame.unionByName, [
+        df.select(match_key(key).alias("customer_number"), F.lit(i).alias("source"), gender.alias("gender"))
+        for i, (df, key, gender) in enumerate(sources)]).filter(F.col("customer_number").isNotNull())
+
+    def says(source: int, gender: str):
+        return F.coalesce(F.max((F.col("source") == source) & (F.col("gender") == gender)), F.lit(False))
+
+    counts = [F.count(F.when(F.col("source") == i, 1)).alias(name)
+              for i, name in enumerate(("crm_rows", "demographics_rows", "location_rows"))]
+    conflict = (says(0, "Male") & says(1, "Female")) | (says(0, "Female") & says(1, "Male"))
+    return rows.groupBy("customer_number").agg(*counts, conflict.alias("gender_conflict")).filter(
+        "gender_conflict or least(crm_rows, demographics_rows, location_rows) = 0")
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the bronze tables and the stored silver and gold tables.
 # --------------------------------------------------------------------------

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,17 +128,40 @@ class GoldModel:
                 "fact_sales": self.fact_sales}
 
 
+class DerivedGoldModel(GoldModel):
+    """Gold tables derived from silver ones, each when it is first read.
+
+    A report on one dimension neither builds the other one nor needs the sales table."""
+
+    def __init__(self, silver: dict[str, DataFrame]):
+        self.silver = silver
+
+    @cached_property
+    def _customers(self) -> tuple[DataFrame, int]:
+        return dim_customers_counted(*[self.silver[t] for t in ("crm_cust_info", "erp_cust_az12", "erp_loc_a101")])
+
+    @cached_property
+    def _products(self) -> tuple[DataFrame, int]:
+        return dim_products_counted(self.silver["crm_prd_info"], self.silver["erp_px_cat_g1v2"])
+
+    @cached_property
+    def fact_sales(self) -> DataFrame:
+        return fact_sales(self.silver["crm_sales_details"], self.dim_products, self.dim_customers,
+                          self.product_rows, self.customer_rows)
+
+    dim_customers = property(lambda self: self._customers[0])
+    customer_rows = property(lambda self: self._customers[1])
+    dim_products = property(lambda self: self._products[0])
+    product_rows = property(lambda self: self._products[1])
+
+
 def build_gold_model(silver: dict[str, DataFrame]) -> GoldModel:
     """Both dimensions and the fact from one silver snapshot.
 
     The dimensions come back pinned by their key assignment, so the fact and
     any report built on this model see the very same keys.
     """
-    customers, customer_rows = dim_customers_counted(silver["crm_cust_info"], silver["erp_cust_az12"],
-                                                     silver["erp_loc_a101"])
-    products, product_rows = dim_products_counted(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-    fact = fact_sales(silver["crm_sales_details"], products, customers, product_rows, customer_rows)
-    return GoldModel(silver, customers, products, fact, customer_rows, product_rows)
+    return DerivedGoldModel(silver)
 
 
 def gold_from_sources(spark: SparkSession, source_dir: str, as_of: _dt.datetime | None = None) -> GoldModel:

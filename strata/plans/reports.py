@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.dates import month_index, month_start, whole_years
+from strata.functions.text import match_key
 from strata.operators.model import bounded_broadcast
 from strata.operators.ranking import count_below
 from strata.plans.gold import GOLD_CTES, GoldModel
@@ -26,6 +27,9 @@ from strata.session import ensure_checkpoint_dir
 #: Day that ages, recency and customer lifetimes are measured to.
 REPORT_DATE = _dt.date(2025, 1, 1)
 
+#: Products of an order that are paired in one piece.
+BASKET_BLOCK = 500
+
 
 def _ratio(num: Column, den: Column) -> Column:
     """num / den as DOUBLE; NULL when either is NULL or the denominator is 0."""
@@ -289,14 +293,20 @@ def category_sales_forecast(gold: GoldModel, horizon: int = 3) -> DataFrame:
 # ----- time series -------------------------------------------------------------
 
 def monthly_sales_trend(gold: GoldModel) -> DataFrame:
-    """Monthly sales, quantity, customers, orders and lines."""
-    return (gold.fact_sales.filter(F.col("order_date").isNotNull())
-            .groupBy(month_start("order_date").alias("order_month")).agg(
-                _sum_long("sales_amount").alias("total_sales"),
-                _sum_long("quantity").alias("total_quantity"),
-                F.countDistinct("customer_key").alias("total_customers"),
-                F.countDistinct("order_number").alias("total_orders"),
-                F.count(F.lit(1)).alias("lines")))
+    """Monthly sales, quantity, customers, orders and lines.
+
+    Lines are first summed per month, order and customer, so that the two
+    distinct counts expand orders and not lines."""
+    per_order = (gold.fact_sales.filter(F.col("order_date").isNotNull())
+                 .groupBy(month_start("order_date").alias("order_month"), "order_number", "customer_key").agg(
+                     _sum_long("sales_amount").alias("sales"), _sum_long("quantity").alias("quantity"),
+                     F.count(F.lit(1)).alias("order_lines")))
+    return per_order.groupBy("order_month").agg(
+        F.sum("sales").alias("total_sales"),
+        F.sum("quantity").alias("total_quantity"),
+        F.countDistinct("customer_key").alias("total_customers"),
+        F.countDistinct("order_number").alias("total_orders"),
+        F.sum("order_lines").alias("lines"))
 
 
 def running_monthly_sales(gold: GoldModel) -> DataFrame:
@@ -356,29 +366,66 @@ def shipping_lead_times(sales: DataFrame) -> DataFrame:
                 .alias("late_lines")))
 
 
+def order_pairs(items: DataFrame, block: int = BASKET_BLOCK) -> DataFrame:
+    """``product_a, product_b`` for every two products of an order, from distinct ``order, product`` rows.
+
+    An order of more than ``block`` products is cut into blocks by a hash of the
+    product, and each pair of blocks is a join key of its own.  No task then forms
+    much more than ``block`` squared pairs of one key, however large the order."""
+    large = (items.groupBy("order").agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") > block)
+             .select("order", F.ceil(F.col("__n") / block).cast("int").alias("__blocks")))
+    dealt = items.join(bounded_broadcast(large), "order", "left").withColumn("__blocks", F.coalesce("__blocks", F.lit(1)))
+    own, others = F.pmod(F.xxhash64("product"), F.col("__blocks")).cast("int"), F.sequence(F.lit(0), F.col("__blocks") - 1)
+    a = dealt.select("order", F.col("product").alias("product_a"), own.alias("__x"), F.explode(others).alias("__y"))
+    b = dealt.select("order", F.col("product").alias("product_b"), own.alias("__y"), F.explode(others).alias("__x"))
+    return a.join(b, ["order", "__x", "__y"]).filter(F.col("product_a") < F.col("product_b")).select("product_a", "product_b")
+
+
 def basket_product_pairs(sales: DataFrame, min_orders: int = 2) -> DataFrame:
     """Pairs of products bought together in at least ``min_orders`` orders.
 
     Products in fewer than ``min_orders`` orders cannot be in such a pair, so
-    they are removed before pairs are formed (exact pruning).  Pairs come
-    from a self-join of distinct (order, product) rows on the order; a very
-    large order makes a skewed join partition, which adaptive execution
-    splits across tasks."""
+    they are removed before pairs are formed (exact pruning)."""
     items = (sales.filter(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
              .select(F.col("sls_ord_num").alias("order"), F.col("sls_prd_key").alias("product")).distinct())
     n_orders = items.select("order").distinct().count()
     frequent = items.groupBy("product").agg(F.count(F.lit(1)).alias("__orders")).filter(
         F.col("__orders") >= min_orders).select("product")
     kept = items.join(frequent, "product", "left_semi")
-    a = kept.select(F.col("order"), F.col("product").alias("product_a"))
-    b = kept.select(F.col("order"), F.col("product").alias("product_b"))
-    pairs = a.join(b, "order").filter(F.col("product_a") < F.col("product_b"))
-    counted = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+    counted = order_pairs(kept).groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
     return counted.filter(F.col("orders") >= min_orders).select(
         "product_a", "product_b", "orders",
         (F.col("orders").cast("double") / F.lit(float(max(n_orders, 1)))).alias("support"))
 
 
+def product_margin_by_year(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Yearly revenue, cost and gross margin per product number, at the cost of the version valid on the order date.
+
+    Where several versions are valid the highest cost counts.  Lines are
+    summed per product and day before versions are looked up, so no line can count
+    twice and a hot product brings one row per day to the join.  Lines without a
+    valid version, amount or quantity count as lines but carry no money."""
+    complete = F.col("sls_sales").isNotNull() & F.col("sls_quantity").isNotNull()
+    days = (sales.filter(F.col("sls_prd_key").isNotNull() & F.col("sls_order_dt").isNotNull())
+            .groupBy(match_key("sls_prd_key").alias("product_number"), F.col("sls_order_dt").alias("day")).agg(
+                F.count(F.lit(1)).alias("day_lines"), F.count(F.when(complete, 1)).alias("complete"),
+                F.sum(F.when(complete, F.col("sls_sales").cast("long"))).alias("amount"),
+                F.sum(F.when(complete, F.col("sls_quantity").cast("long"))).alias("units")))
+    versions = (products.filter(F.col("prd_start_dt").isNotNull())
+                .groupBy(match_key("prd_key").alias("product_number"), "prd_start_dt", "prd_end_dt")
+                .agg(F.max(F.col("prd_cost").cast("long")).alias("version_cost")))
+    valid = (days.select("product_number", "day").join(versions, "product_number")
+             .filter((F.col("prd_start_dt") <= F.col("day")) & (F.col("prd_end_dt").isNull() | (F.col("day") <= F.col("prd_end_dt"))))
+             .groupBy("product_number", "day").agg(F.max("version_cost").alias("unit_cost"), F.lit(True).alias("valid")))
+    costed = days.join(valid, ["product_number", "day"], "left")
+    return (costed.groupBy("product_number", F.year("day").alias("order_year")).agg(
+        F.sum("day_lines").alias("lines"),
+        F.sum(F.when(F.col("valid"), F.col("complete")).otherwise(0)).alias("costed_lines"),
+        F.sum(F.when(F.col("valid"), F.col("amount"))).alias("revenue"),
+        F.sum(F.when(F.col("valid"), F.col("units") * F.col("unit_cost"))).alias("cost"))
+        .withColumn("margin", F.col("revenue") - F.col("cost")))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the bronze tables and the stored silver and gold tables.
 # --------------------------------------------------------------------------
