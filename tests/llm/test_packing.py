@@ -1,3 +1,4 @@
+import random
 import zlib
 
 import numpy as np
@@ -5,6 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from strata.llm.packing import pack_documents
+from strata.llm.tokenizer import id_type, read_tokenizer, token_ids
 
 
 @pytest.mark.parametrize("window", [7, 4096])
@@ -32,3 +34,12 @@ def test_every_id_lies_in_one_piece(documents, sample, tokenizer_file, window):
 
 def test_empty_table(documents, tokenizer_file):
     assert pack_documents(documents("a").limit(0), tokenizer_file).count() == 0
+
+
+def test_ids_of_random_words_equal_library(tokenizer_file):
+    tokenizer, definition = Tokenizer.from_file(tokenizer_file), read_tokenizer(tokenizer_file)
+    memo, rng = token_ids(definition, id_type(definition)), random.Random(6)
+    parts = ["the", "ING", "éa", "Straße", "ÿ", "***", "$$", ".", "_", "'s", "<|", "|>", "<|endoftext|>", "İ", "ς", "12", "漢", " ", "\n", "\x1c"]
+    for _ in range(5000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randrange(9)))
+        assert np.frombuffer(memo.encode(text), memo.dtype).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
