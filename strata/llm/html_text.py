@@ -10,9 +10,11 @@ nothing; the lines in between are the text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,15 +27,22 @@ BLOCK_LINES = 3
 BLOCK_TAGS = frozenset("""address article aside blockquote body caption center dd details dialog dir div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol option p pre section
     summary table tbody td tfoot th thead title tr ul""".split())
-#: Elements that never hold article text.
-FURNITURE_TAGS = frozenset("nav footer aside form menu dialog head title button select fieldset label".split())
+#: Those that don't end an open paragraph.
+PHRASE_TAGS = frozenset("html title option td th caption".split())
+LIST_ITEMS, LISTS = frozenset("li dt dd".split()), frozenset("ul ol dl menu table".split())
+#: Elements that hold text of one kind.
+BOX_TAGS = frozenset("article main section div td".split())
+#: Elements that never hold article text, unless an article element lies inside.
+FURNITURE_TAGS = frozenset("nav footer aside menu dialog head title button select label".split())
+#: Elements that are furniture on most pages and hold the whole page on others.
+FORM_TAGS = frozenset("form fieldset".split())
 #: Elements whose content is no markup and no text.
 RAW_TAGS = "script|style|noscript|template|textarea|iframe|object|svg|canvas"
 #: Elements without content.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in class, id or role that mark page furniture.
 FURNITURE_WORDS = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed|s)?|promo(?:tion)?s?"""
+    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?<!has-)(?<!no-)(?<!with-)(?<!without-)(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed|s)?|promo(?:tion)?s?"""
     r"""|banner|nav|navbar|navigation|menu|menubar|breadcrumbs?|sidebar|footer|masthead|site-header|page-header|cookies?"""
     r"""|consent|notice|gdpr|newsletter|subscribe|popup|modal|comments?|comment-list|disqus|replies|related|share|social"""
     r"""|widget|login|search|complementary|contentinfo|alert)(?![a-z])""", re.IGNORECASE)
@@ -43,27 +52,64 @@ _MARKUP = re.compile(
     r"""|<[!?][^>]*>""", re.IGNORECASE | re.DOTALL)
 
 
+#: Places of a line: in the open, inside furniture, or (from 0) in a wrapper that only looks like furniture.
+OPEN, FURNITURE = -1, -2
+#: Characters of text from which a wrapper may be the page's article, and the part of
+#: the densest window's text that text of the same article has in its own densest window.
+LARGE_WRAPPER, FITTING = 200, 1 / 3
+
+
+@dataclass
+class Box:
+    """An element of ``BOX_TAGS``: the one around it, the innermost article element, itself included, and its lines."""
+
+    parent: int
+    article: int
+    first: int
+    end: int = -1
+
+
 @dataclass
 class Line:
     text: str
-    furniture: bool
-    article: bool
+    place: int
+    box: int
+    article: int
+
 
+class Element(NamedTuple):
+    tag: str
+    place: int
+    box: int
+    article: int
+    paragraph: int  # depth of the paragraph that the next block ends, and of the item that the next item ends
+    item: int
 
-def page_lines(html: str) -> list[Line]:
-    """The page's blocks of text in order, white space and character references resolved."""
+
+def page_lines(html: str) -> tuple[list[Line], list[Box]]:
+    """The page's blocks of text in order, white space and character references resolved, and its boxes."""
     lines: list[Line] = []
+    boxes: list[Box] = []
     parts: list[str] = []
-    article = furniture = 0
-    hidden: list[str] = []  # open elements from the outermost furniture element inwards
-    at = 0
+    root = Element("", OPEN, -1, -1, -1, -1)
+    opened, depths = [root], Counter()
+    wrappers = at = 0
 
     def close_line() -> None:
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            lines.append(Line(text, bool(hidden), article > 0))
+            lines.append(Line(text, opened[-1].place, opened[-1].box, opened[-1].article))
         parts.clear()
 
+    def close_element() -> None:
+        element = opened[-1]
+        if element.place != opened[-2].place:
+            close_line()
+        opened.pop()
+        depths[element.tag] -= 1
+        if element.box != opened[-1].box:
+            boxes[element.box].end = len(lines)
+
     for match in _MARKUP.finditer(html):
         parts.append(html[at:match.start()])
         at = match.end()
@@ -75,43 +121,86 @@ def page_lines(html: str) -> list[Line]:
             parts.append(" ")
         if tag in BLOCK_TAGS:
             close_line()
-        if tag in ("article", "main"):
-            article = max(0, article + (-1 if closing else 1))
-        if hidden:
-            # Only elements of the same name as the outermost one are counted, since others may stay open.
-            if tag == hidden[0]:
-                if closing:
-                    close_line()
-                    hidden.pop()
-                elif not attributes.endswith("/"):
-                    hidden.append(tag)
-            elif tag in ("article", "main") and not closing and hidden[0] not in ("aside", "div", "section"):
-                close_line()
-                hidden.clear()  # an element left open before the article
-        elif not closing and tag not in VOID_TAGS and not attributes.endswith("/") and tag not in (
-                "html", "body", "article", "main") and (
-                tag in FURNITURE_TAGS or (tag == "header" and not article)
-                or ("=" in attributes and FURNITURE_WORDS.search(attributes))):
+        if closing:
+            if depths[tag]:
+                while opened[-1].tag != tag:  # elements left open inside
+                    close_element()
+                close_element()
+            continue
+        if tag in BLOCK_TAGS and tag not in PHRASE_TAGS:
+            ended = opened[-1].paragraph
+            if tag in LIST_ITEMS and opened[-1].item > 0:
+                ended = opened[-1].item
+            while 0 < ended < len(opened):
+                close_element()
+        if tag in VOID_TAGS or attributes.endswith("/"):
+            continue
+
+        around = opened[-1]
+        place, box, article = around.place, around.box, around.article
+        named = "=" in attributes and tag not in ("html", "body") and FURNITURE_WORDS.search(attributes)
+        if tag in ("article", "main") and not (named and place >= 0):
+            place = OPEN
+        elif place != FURNITURE:
+            if tag in FURNITURE_TAGS or (tag == "header" and article < 0):
+                place = FURNITURE
+            elif named or tag in FORM_TAGS:
+                place, wrappers = wrappers, wrappers + 1
+        if place != around.place:
             close_line()
-            hidden.append(tag)
+        if tag in BOX_TAGS:
+            box = len(boxes)
+            article = box if tag in ("article", "main") else article
+            boxes.append(Box(around.box, article, len(lines)))
+        depth = len(opened)
+        paragraph = depth if tag in ("p", "head") else -1 if tag in BLOCK_TAGS else around.paragraph
+        item = depth if tag in LIST_ITEMS else -1 if tag in LISTS else around.item
+        opened.append(Element(tag, place, box, article, paragraph, item))
+        depths[tag] += 1
     parts.append(html[at:])
     close_line()
-    return lines
+    while len(opened) > 1:
+        close_element()
+    return lines, boxes
+
+
+def window_sums(lengths: np.ndarray, block_lines: int) -> np.ndarray:
+    """Of each line and those after it in its window."""
+    return np.convolve(lengths, np.ones(block_lines, lengths.dtype))[block_lines - 1:]
+
+
+def open_wrappers(lines: list[Line], lengths: np.ndarray, block_lines: int) -> np.ndarray:
+    """Whether each line lies in the open, or in a large wrapper next to which the text in the open is too thin for the article."""
+    places = np.array([line.place for line in lines], dtype=np.int64)
+    shown = places == OPEN
+    inside = np.flatnonzero(places >= 0)
+    if not len(inside):
+        return shown
+    densest = window_sums(np.where(shown, lengths, 0), block_lines).max()
+    inside = inside[np.argsort(places[inside], kind="stable")]
+    for rows in np.split(inside, np.flatnonzero(np.diff(places[inside])) + 1):
+        own = lengths[rows]
+        if own.sum() >= LARGE_WRAPPER and densest < FITTING * window_sums(own, block_lines).max():
+            shown[rows] = True
+    return shown
 
 
 def main_text(html: str, block_lines: int = BLOCK_LINES) -> str:
     """Blocks of the article joined by line breaks; empty if the page has none."""
-    lines = page_lines(html)
-    if any(line.article and not line.furniture for line in lines):
-        for line in lines:
-            line.furniture |= not line.article
-    lengths = np.array([0 if line.furniture else len(line.text) for line in lines], dtype=np.int64)
+    lines, _ = page_lines(html)
+    if not lines:
+        return ""
+    lengths = np.array([len(line.text) for line in lines], dtype=np.int64)
+    articles = np.array([line.article >= 0 for line in lines])
+    shown = open_wrappers(lines, lengths, block_lines)
+    if (shown & articles).any():
+        shown &= articles
+    lengths[~shown] = 0
     if not lengths.any():
         return ""
-    sums = np.convolve(lengths, np.ones(block_lines, np.int64))[block_lines - 1:]  # of each line and those after it
-    edges = np.flatnonzero(np.diff(np.concatenate(([0], sums > 0, [0]))))
+    edges = np.flatnonzero(np.diff(np.concatenate(([0], window_sums(lengths, block_lines) > 0, [0]))))
     regions = [(a, b) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True)]
-    if not any(line.article and not line.furniture for line in lines):
+    if not (shown & articles).any():
         regions = [max(regions, key=lambda r: lengths[r[0]:r[1]].sum())]
     return "\n".join(lines[i].text for a, b in regions for i in range(a, b) if lengths[i])
 

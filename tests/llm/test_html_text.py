@@ -21,3 +21,27 @@ def test_odd_pages(spark):
     rows = sorted(tuple(r) for r in extract_main_text(pages).fillna("").collect())
     assert rows == [(1, "", "", 0), (2, "u", "", 0), (2, "u", "", 0), (3, "u", "no markup", 9)]
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+STORY = "A sentence of the story that goes on for a while. " * 6
+
+
+def test_wrappers_do_not_hide_the_article():
+    story = STORY.strip()
+    for wrapper in ('div class="wrapper has-sidebar"', 'div class="no-sidebar"', 'div class="sidebar-left layout"', "form id=f"):
+        tag = wrapper.split()[0]
+        for inner in (f"<p>{story}</p>", f"<article><p>{story}</p></article>"):
+            assert main_text(f"<body><nav>Home</nav><{wrapper}><nav>Menu</nav>{inner}</{tag}><p>(c)</p>").split("\n")[0] == story
+    for tag in ("div", "section", "aside"):
+        assert main_text(f'<{tag} class="widget"><p>Ad</p><article>Short</article></{tag}>') == "Short"
+
+
+def test_open_paragraphs_and_items_end_at_the_next():
+    assert main_text('<article><p>One<p class="ad">Buy<p>Two<ul><li class="promo">Buy<li>Three</ul><p>Four</article>') == \
+        "One\nTwo\nThree\nFour"
+    assert main_text("<head><title>T</title><p>No body tag") == "No body tag"
+
+
+def test_long_comments_stay_hidden():
+    comments = f"<div class='comment'><p>{STORY}</p></div>" * 9
+    assert main_text(f"<article>{STORY}</article><div id='comments'>{comments}</div>") == STORY.strip()
