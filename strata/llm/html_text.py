@@ -57,6 +57,8 @@ OPEN, FURNITURE = -1, -2
 #: Characters of text from which a wrapper may be the page's article, and the part of
 #: the densest window's text that text of the same article has in its own densest window.
 LARGE_WRAPPER, FITTING = 200, 1 / 3
+#: Part of a region's text that its box holds; text next to the article may belong to the region.
+MOST = 0.8
 
 
 @dataclass
@@ -185,24 +187,40 @@ def open_wrappers(lines: list[Line], lengths: np.ndarray, block_lines: int) -> n
     return shown
 
 
+def content_box(region: tuple[int, int], boxes: list[Box], box: int, total: np.ndarray) -> tuple[int, int]:
+    """Lines of the smallest box around ``box`` with most of the region's text; the region itself if there is none."""
+    first, end = region
+    while box >= 0:
+        low, high = max(first, boxes[box].first), min(end, boxes[box].end)
+        if low < high and total[high] - total[low] >= MOST * (total[end] - total[first]):
+            return boxes[box].first, boxes[box].end
+        box = boxes[box].parent
+    return region
+
+
 def main_text(html: str, block_lines: int = BLOCK_LINES) -> str:
     """Blocks of the article joined by line breaks; empty if the page has none."""
-    lines, _ = page_lines(html)
+    lines, boxes = page_lines(html)
     if not lines:
         return ""
     lengths = np.array([len(line.text) for line in lines], dtype=np.int64)
     articles = np.array([line.article >= 0 for line in lines])
     shown = open_wrappers(lines, lengths, block_lines)
     if (shown & articles).any():
-        shown &= articles
+        return "\n".join(lines[i].text for i in np.flatnonzero(shown & articles))
     lengths[~shown] = 0
     if not lengths.any():
         return ""
-    edges = np.flatnonzero(np.diff(np.concatenate(([0], window_sums(lengths, block_lines) > 0, [0]))))
-    regions = [(a, b) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True)]
-    if not (shown & articles).any():
-        regions = [max(regions, key=lambda r: lengths[r[0]:r[1]].sum())]
-    return "\n".join(lines[i].text for a, b in regions for i in range(a, b) if lengths[i])
+    sums = window_sums(lengths, block_lines)
+    total = np.concatenate(([0], np.cumsum(lengths)))
+    edges = np.flatnonzero(np.diff(np.concatenate(([0], sums > 0, [0]))))
+    kept = np.zeros(len(lines), dtype=bool)
+    for first, end in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
+        if sums[first:end].max() >= FITTING * sums.max():
+            longest = first + int(lengths[first:end].argmax())
+            low, high = content_box((first, end), boxes, lines[longest].box, total)
+            kept[min(first, low):max(end, high)] = True
+    return "\n".join(lines[i].text for i in np.flatnonzero(kept & shown))
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",

@@ -45,3 +45,12 @@ def test_open_paragraphs_and_items_end_at_the_next():
 def test_long_comments_stay_hidden():
     comments = f"<div class='comment'><p>{STORY}</p></div>" * 9
     assert main_text(f"<article>{STORY}</article><div id='comments'>{comments}</div>") == STORY.strip()
+
+
+def test_furniture_inside_the_article_does_not_split_it():
+    related = "<ul class='related'><li>a<li>b<li>c</ul>"
+    texts = ["a" * 100, "b" * 100, "c" * 300, "d" * 200]
+    first, second = ("".join(f"<p>{t}</p>" for t in part) for part in (texts[:2], texts[2:]))
+    assert main_text(f"<body>{first}{related}{second}") == "\n".join(texts)
+    assert main_text(f"<div><h1>Title</h1>{related}{first}{related}{second}{related}<p>End</p></div>{related}<p>stray</p>") == \
+        "\n".join(["Title", *texts, "End"])
