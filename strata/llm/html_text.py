@@ -2,9 +2,10 @@
 
 Markup is stripped so that every block element becomes a line.  Lines of page
 furniture (navigation, notices, adverts, forms, comments) keep their place but
-lose their length.  The text length summed over a sliding window of lines then
-shows where the article begins, at a surge, and where it ends, at a dive to
-nothing; the lines in between are the text.
+lose their length.  The text length summed over a sliding window of lines, where
+text in article elements counts more, then shows where a region of text begins,
+at a surge, and where it ends, at a dive to nothing.  Regions nearly as dense as
+the densest are the article, with the rest of the elements that hold them.
 """
 
 from __future__ import annotations
@@ -57,16 +58,20 @@ OPEN, FURNITURE = -1, -2
 #: Characters of text from which a wrapper may be the page's article, and the part of
 #: the densest window's text that text of the same article has in its own densest window.
 LARGE_WRAPPER, FITTING = 200, 1 / 3
+#: What characters in the page's only article element count in addition.
+ARTICLE_BONUS = 2
 #: Part of a region's text that its box holds; text next to the article may belong to the region.
 MOST = 0.8
 
 
 @dataclass
 class Box:
-    """An element of ``BOX_TAGS``: the one around it, the innermost article element, itself included, and its lines."""
+    """An element of ``BOX_TAGS``: the one around it, the article element it belongs to, itself included, the place
+    it was found in, and its lines."""
 
     parent: int
     article: int
+    place: int
     first: int
     end: int = -1
 
@@ -141,19 +146,21 @@ def page_lines(html: str) -> tuple[list[Line], list[Box]]:
         around = opened[-1]
         place, box, article = around.place, around.box, around.article
         named = "=" in attributes and tag not in ("html", "body") and FURNITURE_WORDS.search(attributes)
-        if tag in ("article", "main") and not (named and place >= 0):
+        # Article elements inside another one are parts of it or comments.
+        own_article = tag in ("article", "main") and not depths["article"]
+        if own_article and not (named and place >= 0):
             place = OPEN
         elif place != FURNITURE:
             if tag in FURNITURE_TAGS or (tag == "header" and article < 0):
                 place = FURNITURE
-            elif named or tag in FORM_TAGS:
+            elif (named and tag not in ("article", "main")) or tag in FORM_TAGS:
                 place, wrappers = wrappers, wrappers + 1
         if place != around.place:
             close_line()
         if tag in BOX_TAGS:
             box = len(boxes)
-            article = box if tag in ("article", "main") else article
-            boxes.append(Box(around.box, article, len(lines)))
+            article = box if own_article else article
+            boxes.append(Box(around.box, article, around.place, len(lines)))
         depth = len(opened)
         paragraph = depth if tag in ("p", "head") else -1 if tag in BLOCK_TAGS else around.paragraph
         item = depth if tag in LIST_ITEMS else -1 if tag in LISTS else around.item
@@ -171,6 +178,19 @@ def window_sums(lengths: np.ndarray, block_lines: int) -> np.ndarray:
     return np.convolve(lengths, np.ones(block_lines, lengths.dtype))[block_lines - 1:]
 
 
+def outer_article(article: int, boxes: list[Box]) -> int:
+    """The article element around one, such as main around its articles; -1 if there is none."""
+    parent = boxes[article].parent
+    return boxes[parent].article if parent >= 0 else -1
+
+
+def article_weights(articles: np.ndarray, boxes: list[Box]) -> np.ndarray:
+    """What a character of each line counts: more in an article element, the more so the fewer there are beside it."""
+    outer = {a: outer_article(a, boxes) for a in set(articles.tolist()) if a >= 0}
+    beside = Counter(outer.values())
+    return np.array([1 + ARTICLE_BONUS / beside[outer[a]] if a >= 0 else 1.0 for a in articles.tolist()])
+
+
 def open_wrappers(lines: list[Line], lengths: np.ndarray, block_lines: int) -> np.ndarray:
     """Whether each line lies in the open, or in a large wrapper next to which the text in the open is too thin for the article."""
     places = np.array([line.place for line in lines], dtype=np.int64)
@@ -203,23 +223,41 @@ def main_text(html: str, block_lines: int = BLOCK_LINES) -> str:
     lines, boxes = page_lines(html)
     if not lines:
         return ""
-    lengths = np.array([len(line.text) for line in lines], dtype=np.int64)
-    articles = np.array([line.article >= 0 for line in lines])
+    articles = np.array([line.article for line in lines], dtype=np.int64)
+    lengths = np.array([len(line.text) for line in lines]) * article_weights(articles, boxes)
     shown = open_wrappers(lines, lengths, block_lines)
-    if (shown & articles).any():
-        return "\n".join(lines[i].text for i in np.flatnonzero(shown & articles))
     lengths[~shown] = 0
     if not lengths.any():
         return ""
-    sums = window_sums(lengths, block_lines)
+    # No window reaches from one article element into another.
+    at = np.arange(len(lines)) + block_lines * np.cumsum(np.diff(articles, prepend=articles[0]) != 0)
+    spread = np.zeros(at[-1] + 1)
+    spread[at] = lengths
+    sums = window_sums(spread, block_lines)
     total = np.concatenate(([0], np.cumsum(lengths)))
-    edges = np.flatnonzero(np.diff(np.concatenate(([0], sums > 0, [0]))))
+    edges = np.flatnonzero(np.diff(np.concatenate(([0], sums > 0, [0]))))  # surges and dives in turn
+    peaks = np.maximum.reduceat(sums, edges[::2])
     kept = np.zeros(len(lines), dtype=bool)
-    for first, end in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True):
-        if sums[first:end].max() >= FITTING * sums.max():
-            longest = first + int(lengths[first:end].argmax())
+    whole: set[int] = set()  # article elements
+    densest = -1
+    for peak, (first, end) in zip(peaks, np.searchsorted(at, edges).reshape(-1, 2).tolist(), strict=True):
+        if peak < FITTING * peaks.max():
+            continue
+        longest = first + int(lengths[first:end].argmax())
+        article = lines[longest].article
+        if article < 0:
             low, high = content_box((first, end), boxes, lines[longest].box, total)
-            kept[min(first, low):max(end, high)] = True
+            kept[min(first, low):max(end, high)] |= articles[min(first, low):max(end, high)] < 0
+            continue
+        if peak == peaks.max():
+            densest = article
+        while article >= 0 and article not in whole:
+            whole.add(article)
+            article = outer_article(article, boxes)
+    if densest >= 0:  # articles beside the densest one, of the same list
+        level = outer_article(densest, boxes), boxes[densest].place
+        whole.update(a for a in set(articles.tolist()) if a >= 0 and (outer_article(a, boxes), boxes[a].place) == level)
+    kept |= np.isin(articles, list(whole))
     return "\n".join(lines[i].text for i in np.flatnonzero(kept & shown))
 
 

@@ -54,3 +54,16 @@ def test_furniture_inside_the_article_does_not_split_it():
     assert main_text(f"<body>{first}{related}{second}") == "\n".join(texts)
     assert main_text(f"<div><h1>Title</h1>{related}{first}{related}{second}{related}<p>End</p></div>{related}<p>stray</p>") == \
         "\n".join(["Title", *texts, "End"])
+
+
+def test_teasers_in_article_elements_do_not_replace_the_story():
+    story = "\n".join([STORY.strip()] * 4)
+    paragraphs = f"<p>{STORY}</p>" * 4
+    teasers = "<article><h3>Other news</h3><p>What happened elsewhere.</p></article>" * 8
+    assert main_text(f"<div id='story'>{paragraphs}</div>{teasers}") == story
+    assert main_text(f"<main><h1>Title</h1><div>{paragraphs}</div><section>{teasers}</section></main>") == f"Title\n{story}"
+    assert main_text(f"<main><h1>Title</h1><article>{paragraphs}</article></main><aside>{teasers}</aside>") == f"Title\n{story}"
+
+
+def test_articles_side_by_side_are_all_kept():
+    assert main_text(f"<article>{STORY}</article><article>Short</article><p>stray</p>") == f"{STORY.strip()}\nShort"
