@@ -23,10 +23,21 @@ CARD_GROUP = r"(?<![0-9])(?:[0-9]{13,19}|[0-9]{4}(?:[\x20-][0-9]{4}){3}|3[47][0-
 PHONE_GROUP = r"\+[0-9]{1,3}[\x20.-]?(?:\([0-9]{1,4}\)|[0-9]{1,4})(?:[\x20.-]?[0-9]{2,4}){2,3}(?![0-9])"
 LOCAL_PHONE = r"(?<![0-9+(.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])"
 IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"
+#: Length of an account number by country.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}
+#: An account number of a known country in full length, in one piece or in groups of four.
+COUNTRY_IBAN = r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})(?:" + "|".join(
+    rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{(length - 4) // 4}}}"
+    + (rf"\x20?[A-Z0-9]{{{length % 4}}}" if length % 4 else "")
+    for length, countries in IBAN_LENGTHS.items()) + r")(?![A-Za-z0-9])"
 
 #: Kinds in the order in which spans are listed.
 KINDS = ("email", "ip", "card", "phone", "iban")
-#: Characters before a match in which context words count, and what one adds to the score.
+#: Characters before and after a match in which context words count, and what one adds to the score.
 CONTEXT_CHARS, CONTEXT_SCORE = 40, 0.3
 MIN_SCORE = 0.5
 
@@ -84,6 +95,7 @@ BASE = (
 )
 #: Reported where no base span lies, if the score suffices.
 FURTHER = (
+    Proposal("iban", COUNTRY_IBAN, "", mod_97, 0.8),
     Proposal("card", CARD_GROUP, "", luhn, 0.7),
     Proposal("phone", PHONE_GROUP, "+", phone_digits, 0.6),
     Proposal("phone", LOCAL_PHONE, "", None, 0.3, r"(?i)\b(?:phone|tel|telephone|call|mobile|cell|fax|contact|whatsapp)\b"),
@@ -112,7 +124,8 @@ def find(text: Column, proposal: Proposal) -> Column:
             return F.lit(proposal.score)
         first = F.greatest(F.lit(1), s["start"] + 1 - CONTEXT_CHARS)
         before = F.substring(text, first, s["start"] + 1 - first)
-        return proposal.score + F.when(before.rlike(proposal.context), CONTEXT_SCORE).otherwise(0.0)
+        after = F.substring(text, s["start"] + F.length(s["match"]) + 1, F.lit(CONTEXT_CHARS))
+        return proposal.score + F.when(F.concat_ws(" ", before, after).rlike(proposal.context), CONTEXT_SCORE).otherwise(0.0)
 
     spans = F.transform(placed, lambda s: F.struct(
         F.lit(kind).alias("kind"), s["start"].alias("start"), (s["start"] + F.length(s["match"])).alias("end"),

@@ -3,7 +3,7 @@
 import hashlib
 import re
 
-from strata.llm.personal_data import find_personal_data, redact_personal_data
+from strata.llm.personal_data import COUNTRY_IBAN, IBAN_LENGTHS, find_personal_data, redact_personal_data
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -34,6 +34,8 @@ TEXTS = [
     "+1 (269) 555-3296 4111111111111111 end", "+44 20 7946 0958. +1.2 ++1234567890123456 +33 1 23 45 67 89-",
     "x" * 50000 + "@", "1" * 40 + " 12 34", "a@b" + ".c" * 20000, "IBAN GB82 WEST 1234 5698 7654 32 or GB83 WEST 1234 5698 7654 32",
     "GB82WEST12345698765432", "call (212) 555-0142 now", "part (212) 555-0142",
+    "pay ES91 2100 0418 4502 0005 1332 SOON", "GB82WEST1234569876543 GB83WEST12345698765432", "ZZ33WEST12345698765432",
+    "ZZ33WEST12345698765432 is my account", "(212) 555-0142 is my cell",
 ]
 
 
@@ -56,13 +58,21 @@ def test_further_spans(documents):
     spans = {r.doc_id: r.spans for r in find_personal_data(documents(*TEXTS)).collect()}
     assert spans[6] == "card:18:34,phone:0:17"
     assert spans[11] == "iban:5:32"
-    assert spans[12] == ""  # an account number needs a context word
+    assert spans[12] == "iban:0:22"
     assert spans[13] == "phone:5:19" and spans[14] == ""
+    assert spans[15] == "iban:4:33" and spans[16] == ""
+    assert spans[17] == "" and spans[18] == "iban:0:22"  # without a known country, words nearby decide
+    assert spans[19] == "phone:0:14"
+
+
+def test_account_number_lengths_of_countries():
+    assert all(re.fullmatch(COUNTRY_IBAN, country + "0" * (length - 2)) and not re.fullmatch(COUNTRY_IBAN, country + "0" * (length - 1))
+               for length, countries in IBAN_LENGTHS.items() for country in countries.split())
 
 
 def test_redaction_keeps_rows_and_other_text(documents):
-    docs = documents(None, "plain", "é a@b.example, 10.0.0.1!")
+    docs = documents(None, "plain", "é a@b.example, 10.0.0.1!", "to GB82WEST12345698765432.")
     out = redact_personal_data(docs)
     assert out.columns == docs.columns
-    assert [r.text for r in out.orderBy("doc_id").collect()] == [None, "plain", "é <email>, <ip>!"]
+    assert [r.text for r in out.orderBy("doc_id").collect()] == [None, "plain", "é <email>, <ip>!", "to <iban>."]
     assert redact_personal_data(docs.limit(0)).count() == 0
