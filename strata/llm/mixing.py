@@ -27,6 +27,8 @@ MIX_SHARE, MAX_COPIES = 1.5, 2
 #: Blocks that the whole mix is cut into; every source has at least one.
 BLOCKS = 4096
 SHARDS = 8
+#: Parts of a shard that may go to partitions of their own.
+SALTS = 1024
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -71,6 +73,13 @@ def deal_blocks(targets: DataFrame, block_words: Column, shards: int, seed: int)
     return node.select("first", F.explode("held").alias("b")).select("b.source", "b.block", F.col("first").alias("shard"))
 
 
+def deal_targets(targets: DataFrame, shards: int, seed: int) -> tuple[Column, DataFrame]:
+    """Words of a block, and ``source, block, shard`` for all blocks."""
+    words = targets.agg(F.coalesce(F.sum("target"), F.lit(0.0))).first()[0]
+    block_words = F.lit(max(1.0, words / BLOCKS))
+    return block_words, pin(deal_blocks(targets, block_words, shards, seed))
+
+
 def place_documents(docs: DataFrame, seed: int, id_column: str, text_column: str,
                     source_column: str) -> tuple[DataFrame, DataFrame]:
     """Each document's first word in its source's order (``start``), and the sources' targets."""
@@ -94,9 +103,7 @@ def plan_mix(docs: DataFrame, shards: int = SHARDS, seed: int = 23, id_column: s
     source, and repeated rows count as documents of their own.  The same rows and
     ``seed`` give the same mix.  Other columns are ignored."""
     placed, targets = place_documents(docs, seed, id_column, text_column, source_column)
-    words = targets.agg(F.coalesce(F.sum("target"), F.lit(0.0))).first()[0]
-    block_words = F.lit(max(1.0, words / BLOCKS))
-    dealt = pin(deal_blocks(targets, block_words, shards, seed))
+    block_words, dealt = deal_targets(targets, shards, seed)
     wanted, out = F.round("target").cast("bigint"), placed
     for copy in range(MAX_COPIES):
         begin = F.col("source_size") * copy + F.col("start")
@@ -115,16 +122,36 @@ def mix_documents(docs: DataFrame, seed: int = 23, id_column: str = "doc_id", te
                   source_column: str = "source") -> DataFrame:
     """The mix itself: ``docs`` with each row as often as the mix takes it, whole.
 
-    The document at a target's end is taken if most of it lies within.  Texts
-    do not move between partitions: the last document taken of each source
-    says, by its place in the random order, what is taken of all others.  Rows
-    are then shuffled within their partition.  All columns stay."""
-    placed, _ = place_documents(docs, seed, id_column, text_column, source_column)
-    middle = [F.col("source_size") * c + F.col("start") + F.col("size") / 2 for c in range(MAX_COPIES)]
-    cuts = placed.groupBy("source").agg(*[
-        F.max(F.when(at < F.col("target"), F.col("shuffled"))).alias(f"__cut_{c}") for c, at in enumerate(middle)])
-    cuts = bounded_broadcast(pin(cuts.withColumnRenamed("source", "__source")))
+    The document at a target's end is taken if most of it lies within.  The
+    first document of each block says, by its place in the source's random order,
+    which shard the documents from there on go to.  Each shard is spread over
+    partitions and shuffled there, so sources alternate however ``docs`` is
+    stored.  All columns stay."""
+    placed, targets = place_documents(docs, seed, id_column, text_column, source_column)
+    block_words, dealt = deal_targets(targets, SHARDS, seed)
+    begins = [F.col("source_size") * c + F.col("start") for c in range(MAX_COPIES)]
+    blocks = (placed.select("source", "target", "size", "shuffled", F.posexplode(F.array(*begins)).alias("copy", "begin"))
+              .filter(F.col("begin") + F.col("size") / 2 < F.col("target"))
+              .groupBy("source", "copy", F.floor(F.col("begin") / block_words).cast("int").alias("block"))
+              .agg(F.min("shuffled").alias("first"), F.max("shuffled").alias("last")))
+    cuts = blocks.join(dealt, ["source", "block"]).groupBy(F.col("source").alias("__source")).agg(*[
+        column for c in range(MAX_COPIES) for column in (
+            F.max(F.when(F.col("copy") == c, F.col("last"))).alias(f"__cut_{c}"),
+            F.array_sort(F.collect_list(F.when(F.col("copy") == c, F.struct("first", "shard")))).alias(f"__blocks_{c}"))])
     place = hash_order(F.col(id_column), seed=seed)
-    copies = F.array_compact(F.array(*[F.when(place <= F.col(f"__cut_{c}"), F.lit(c)) for c in range(MAX_COPIES)]))
-    taken = docs.join(cuts, source_key(F.col(source_column)) == F.col("__source")).withColumn("__copy", F.explode(copies))
-    return taken.sortWithinPartitions(F.xxhash64(F.lit(seed), F.col(id_column), "__copy")).select(*docs.columns)
+
+    def shard(held: Column) -> Column:
+        """Of the last block that begins at or before the row's place, by binary search."""
+        steps = F.array(*[F.lit(1 << i) for i in reversed(range(BLOCKS.bit_length()))])
+        found = F.aggregate(steps, F.lit(0), lambda at, step: F.when(
+            F.get(held, at + step - 1)["first"] <= place, at + step).otherwise(at))
+        return F.get(held, found - 1)["shard"]
+
+    copies = F.array_compact(F.array(*[
+        F.when(place <= F.col(f"__cut_{c}"), F.struct(F.lit(c).alias("copy"), shard(F.col(f"__blocks_{c}")).alias("shard")))
+        for c in range(MAX_COPIES)]))
+    taken = docs.join(bounded_broadcast(pin(cuts)), source_key(F.col(source_column)) == F.col("__source")).select(
+        *docs.columns, F.explode(copies).alias("__taken"))
+    salt = F.pmod(F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column), "__taken.copy"), F.lit(SALTS))
+    return taken.repartition(F.col("__taken.shard"), salt).sortWithinPartitions(
+        "__taken.shard", F.xxhash64(F.lit(seed), F.col(id_column), "__taken.copy")).select(*docs.columns)

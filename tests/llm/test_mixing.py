@@ -63,3 +63,12 @@ def test_no_words(documents):
     assert [r.taken for r in plan_mix(documents(None, "")).collect()] == [0, 0]
     assert plan_mix(documents("a").limit(0)).count() == 0
     assert mix_documents(documents("a").limit(0)).count() == 0
+
+
+def test_mix_alternates_sources_that_are_stored_apart(documents):
+    docs = documents(*["some words"] * 400, sources=["a"] * 200 + ["b"] * 200).repartitionByRange(2, "source")
+    plan = {r.doc_id: len(r.shards) for r in plan_mix(docs).collect()}
+    mixed = mix_documents(docs)
+    assert Counter(r.doc_id for r in mixed.collect()) == Counter(plan)
+    parts = mixed.rdd.map(lambda r: r.source).glom().collect()
+    assert all(len(set(part)) == 2 for part in parts if len(part) > 20) and any(len(part) > 20 for part in parts)
