@@ -242,7 +242,15 @@ def link_documents(docs: DataFrame, id_column: str = "doc_id", text_column: str
 def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with one document of every component of near copies, that of the smallest id.
 
-    Documents without words stay; all columns stay."""
-    kept = link_documents(docs, id_column, text_column).filter("doc_id = component_id").select(
-        F.col("doc_id").alias("__kept")).distinct()
-    return docs.join(kept, F.col(id_column) == F.col("__kept"), "left_semi")
+    Documents without words stay; all columns stay.  Rows without an id are
+    documents of their own and yield to those with one.  Of rows equal in all
+    columns one stays; different rows of one id stay or go together."""
+    row = F.xxhash64(*docs.columns).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    keyed = docs.withColumn("__key", F.coalesce(F.col(id_column).cast("bigint"), row))
+    kept = link_documents(keyed, "__key", text_column).filter("doc_id = component_id").select(
+        F.col("doc_id").alias("__key")).distinct()
+    out = keyed.join(kept, "__key", "left_semi")
+    repeated = pin(keyed.groupBy("__key").count().filter("count > 1").select("__key"))
+    if not repeated.isEmpty():
+        out = out.join(repeated, "__key", "left_anti").unionByName(out.join(repeated, "__key", "left_semi").dropDuplicates())
+    return out.select(*docs.columns)

@@ -78,6 +78,13 @@ def test_one_document_of_each_group_stays(documents):
     assert out.columns == docs.columns and sorted(r.doc_id for r in out.collect()) == [0, 1, 3]
 
 
+def test_rows_without_id_and_repeated_rows(spark):
+    rows = [(None, "a b c d e f", "x"), (None, "clean", "x"), (None, "clean", "y"), (1, "A b c d e f", "x"), (2, "q", "x"), (2, "q", "x"),
+            (None, "twice", "x"), (None, "twice", "x"), (3, None, "x")]
+    out = keep_one_of_each(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in out) == [(0, "clean"), (0, "twice"), (1, "A b c d e f"), (2, "q"), (3, "")]
+
+
 @pytest.mark.parametrize("bits", [256, 4096])
 def test_tree_keeps_every_linked_pair(bits):
     rng = np.random.default_rng(3)
