@@ -14,8 +14,8 @@ from strata.llm.scratch import ScratchTables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model, learned from the labelled ones, does not reject."""
-    return toxicity.remove_toxic(docs, jobs.learned_toxicity(spark, docs, sf_dir))
+    """Documents that the toxicity model, learned from the labelled ones of ``sf_dir``, does not reject."""
+    return toxicity.remove_toxic(docs, jobs.learned_toxicity(spark, jobs.read(spark, sf_dir, "documents"), sf_dir))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
