@@ -19,8 +19,11 @@ from strata.llm import (
     packing,
     personal_data,
     sharding,
+    token_alignment,
     token_counts,
     toxicity,
+    vector_search,
+    whitening,
 )
 
 
@@ -28,9 +31,14 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def tokenizer_path(name: str) -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def word_tokenizer() -> str:
-    """The word-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    """The word-level vocabulary."""
+    return tokenizer_path("word_bpe_49k.json")
 
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,3 +101,20 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The component of near copies that every document belongs to."""
     return ngram_join.link_documents(read(spark, folder, "documents"))
+
+
+def token_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level vocabulary and a piece model cut every document, and how well their tokens match."""
+    return token_alignment.align_tokens(
+        read(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The sixteen leading whitened components of every embedding."""
+    white = whitening.whiten(read(spark, folder, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").cast("bigint"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings with the highest inner products with each fiftieth one."""
+    return vector_search.search(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
