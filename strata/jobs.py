@@ -12,12 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import approx, audits, checks, gold, loads, reports
+from strata.plans import approx, audits, checks, deliveries, gold, loads, reports
 from strata.plans.gold import GoldModel, build_gold_model
 from strata.plans.silver import EXAMPLE_AS_OF, SILVER_TRANSFORMS, silver_from_sources
-from strata.schemas import BRONZE, SILVER
 from strata.sources import extracts
-from strata.sources.tables import read_extract_lines, read_source, read_sources
+from strata.session import run_id, warehouse_root
+from strata.sources.tables import read_deliveries, read_extract_lines, read_source, read_sources
 from strata.sources.warehouse import Warehouse
 
 AS_OF = EXAMPLE_AS_OF
@@ -36,8 +36,7 @@ def _gold(spark: SparkSession, folder: str) -> GoldModel:
 def _bronze_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     warehouse = Warehouse(spark)
     warehouse.create_layers()
-    loads.load_bronze_table(read_extract_lines(spark, folder), table, warehouse, max_errors=None)
-    return warehouse.table("bronze", table).select(*[f.name for f in BRONZE[table].fields])
+    return loads.load_bronze_table(read_extract_lines(spark, folder), table, warehouse, max_errors=None)[0].data
 
 
 def bronze_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,8 +88,7 @@ def load_bronze(spark: SparkSession, folder: str) -> DataFrame:
 def _silver_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     warehouse = Warehouse(spark)
     warehouse.create_layers()
-    warehouse.replace("silver", table, SILVER_TRANSFORMS[table](read_source(spark, folder, table), AS_OF))
-    return warehouse.table("silver", table).select(*[f.name for f in SILVER[table].fields])
+    return warehouse.replace("silver", table, SILVER_TRANSFORMS[table](read_source(spark, folder, table), AS_OF)).data
 
 
 def silver_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,14 +142,13 @@ def dim_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Publish all three gold tables from one silver snapshot; row count per table."""
-    return loads.publish_gold(_silver(spark, folder), Warehouse(spark))
+    written = loads.publish_gold(_silver(spark, folder), Warehouse(spark))
+    return spark.createDataFrame([(name, r.rows) for name, r in written.items()], loads.ROW_COUNTS)
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the gold tables (dimensions and fact of one snapshot) and return the fact."""
-    warehouse = Warehouse(spark)
-    loads.publish_gold(_silver(spark, folder), warehouse)
-    return warehouse.table("gold", "fact_sales")
+    return loads.publish_gold(_silver(spark, folder), Warehouse(spark))["fact_sales"].data
 
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,6 +156,35 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return loads.warehouse_refresh(read_extract_lines(spark, folder), Warehouse(spark), AS_OF, max_errors=None)
 
 
+def reset_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill a warehouse of its own from the source tables, then reset it; rows per table before and after."""
+    sources, own = read_sources(spark, folder), run_id()
+    warehouse = Warehouse(spark, f"{warehouse_root(spark)}/reset-{own}", f"reset_{own.replace('-', '_')}_")
+    warehouse.create_layers()
+    for table, rows in sources.items():
+        warehouse.replace("bronze", table, rows)
+    loads.load_silver(loads.stored_layer(warehouse, "bronze"), warehouse, AS_OF)
+    loads.publish_gold(loads.stored_layer(warehouse, "silver"), warehouse)
+    return loads.reset_warehouse(warehouse)
+
+
+# ----- deliveries ------------------------------------------------------------------
+
+def load_audit_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every delivery into bronze and silver; rows, rejects, seconds and errors of each run's tables."""
+    return loads.load_deliveries(read_deliveries(spark, folder), Warehouse(spark), AS_OF)
+
+
+def delivery_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that each delivery adds to, removes from and keeps in every source table."""
+    return deliveries.delivery_changes(read_deliveries(spark, folder))
+
+
+def customer_key_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whose surrogate key changed from one delivery's refresh to the next."""
+    return deliveries.customer_key_stability(read_deliveries(spark, folder))
+
+
 # ----- checks --------------------------------------------------------------------
 
 def _silver_check(fn, table: str):
@@ -289,9 +315,8 @@ def customer_dedup_dropped(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the raw customer rows that deduplication discards."""
     warehouse = Warehouse(spark)
     warehouse.create_layers()
-    warehouse.replace("silver", "crm_cust_info_dropped",
-                      audits.customer_dedup_dropped(read_source(spark, folder, "crm_cust_info")))
-    return warehouse.table("silver", "crm_cust_info_dropped")
+    return warehouse.replace("silver", "crm_cust_info_dropped",
+                             audits.customer_dedup_dropped(read_source(spark, folder, "crm_cust_info"))).data
 
 
 def duplicate_sales_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.session import ensure_checkpoint_dir
@@ -82,3 +82,22 @@ def add_surrogate_key(df: DataFrame, name: str, order_by: Sequence[str | Column]
     NULLs first, so the order is total up to identical rows.
     """
     return add_surrogate_key_counted(df, name, order_by, num_partitions)[0]
+
+
+def add_running_total(df: DataFrame, name: str, group: str, order: str, size: str,
+                      num_partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``size`` over all rows of the group that come before this one in ``order``.
+
+    Works for groups of any size: rows are range-partitioned by group and order, totals are
+    computed inside each partition, and the partitions' sums, a table of at most one row for each
+    partition and group, give the rest.  ``order`` must be unique in its group."""
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pinned = df.repartitionByRange(parts, group, order).withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
+    ahead = Window.partitionBy(group).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pinned.groupBy(group, _PART).agg(F.sum(size).alias(_OFFSET)).select(
+        group, _PART, F.coalesce(F.sum(_OFFSET).over(ahead), F.lit(0)).alias(_OFFSET))
+    within = Window.partitionBy(group, _PART).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return (pinned.join(F.broadcast(offsets), [group, _PART])
+            .withColumn(name, F.col(_OFFSET) + F.coalesce(F.sum(size).over(within), F.lit(0))).drop(_PART, _OFFSET))

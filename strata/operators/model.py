@@ -22,6 +22,12 @@ BROADCAST_ROWS_CONF = "strata.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
+#: Settings for keys that hold a large part of a lookup: the least size of a lookup in which
+#: they are searched for, and the rows of one key that a task may join.
+SKEW_BYTES_CONF, DEFAULT_SKEW_BYTES = "strata.skew.minBytes", 256 << 20
+SKEW_ROWS_CONF, DEFAULT_SKEW_ROWS = "strata.skew.keyRows", 100_000
+
+
 def broadcast_row_limit(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
 
@@ -76,6 +82,37 @@ def _join_condition(left: str, right: str) -> Column:
     return (F.col(left) == F.col(right)) & (F.col(f"{left}__null") == F.col(f"{right}__null"))
 
 
+def heavy_keys(lookup: DataFrame, key: str) -> DataFrame | None:
+    """Keys with more rows in ``lookup`` than a task should join, and the ``parts`` to split them into.
+
+    ``None`` if there are none.  Small lookups are not searched, as none of their keys can hold
+    much.  The keys found are fewer than the lookup's rows divided by the limit."""
+    conf = lookup.sparkSession.conf
+    size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(size)) < int(conf.get(SKEW_BYTES_CONF, str(DEFAULT_SKEW_BYTES))):
+        return None
+    limit = int(conf.get(SKEW_ROWS_CONF, str(DEFAULT_SKEW_ROWS)))
+    found = lookup.groupBy(key).count().filter(F.col("count") > limit).select(
+        F.col(key).alias("__heavy"), F.ceil(F.col("count") / limit).cast("int").alias("__parts")).collect()
+    return lookup.sparkSession.createDataFrame(found, "__heavy string, __parts int") if found else None
+
+
+def left_join_split(left: DataFrame, right: DataFrame, left_key: str, right_key: str, heavy: DataFrame) -> DataFrame:
+    """Left join in which the rows of each heavy key are dealt to several tasks.
+
+    The left row goes to every part of its key.  Parts without a match are dropped, since a
+    heavy key has matches in others.  ``right`` must be read from storage, so that a
+    repeated task deals its rows alike."""
+    def parts(df: DataFrame, key: str) -> DataFrame:
+        return df.join(F.broadcast(heavy), F.col(key) == F.col("__heavy"), "left").drop("__heavy")
+
+    left = parts(left, left_key).withColumn("__part", F.explode(F.sequence(F.lit(0), F.coalesce("__parts", F.lit(1)) - 1)))
+    right = parts(right, right_key).withColumn(
+        "__rpart", F.pmod(F.monotonically_increasing_id(), F.coalesce("__parts", F.lit(1))).cast("int")).drop("__parts")
+    joined = left.join(right, _join_condition(left_key, right_key) & (F.col("__part") == F.col("__rpart")), "left")
+    return joined.filter(F.col("__parts").isNull() | F.col(right_key).isNotNull()).drop("__part", "__rpart", "__parts")
+
+
 def enrich(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str,
            columns: Sequence[str], string_key: bool = True, prefix: str = "__r_",
            broadcast_lookup: bool = False, key_column: str | None = None) -> DataFrame:
@@ -84,7 +121,8 @@ def enrich(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str,
 
     ``key_column`` names a join key already added to ``df`` with
     ``spread_null_key`` (so several enrichments on the same key reuse one
-    partitioning); otherwise the key is derived from ``left_key``.
+    partitioning); otherwise the key is derived from ``left_key``.  Keys that hold very many
+    rows of a large lookup are split over tasks (``left_join_split``).
     """
     rk = match_key(right_key) if string_key else F.col(right_key)
     right = _lookup_side(lookup, rk, f"{prefix}key", [(c, f"{prefix}{c}") for c in columns])
@@ -96,7 +134,11 @@ def enrich(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str,
         lk = match_key(left_key) if string_key else F.col(left_key)
         lname = f"{prefix}lkey"
         left = spread_null_key(df, lk, lname)
-    joined = left.join(right, _join_condition(lname, f"{prefix}key"), "left")
+    heavy = None if broadcast_lookup else heavy_keys(right, f"{prefix}key")
+    if heavy is None:
+        joined = left.join(right, _join_condition(lname, f"{prefix}key"), "left")
+    else:
+        joined = left_join_split(left, right, lname, f"{prefix}key", heavy)
     out = joined.drop(f"{prefix}key", f"{prefix}key__null")
     if not key_column:
         out = out.drop(lname, f"{lname}__null")

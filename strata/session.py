@@ -25,6 +25,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Writes split by a column with few values then need no sort.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 #: Setting that names the root folder of the bronze, silver and gold layers.
@@ -48,8 +50,6 @@ def warehouse_root(spark: SparkSession) -> str:
     ``spark.sql.warehouse.dir``, which a cluster points at shared storage.
     """
     root = spark.conf.get(WAREHOUSE_ROOT_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
-    if root.startswith("file:"):
-        root = root[len("file:"):]
     return root.rstrip("/")
 
 
@@ -74,10 +74,3 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_id() -> str:
     """A fresh identifier for folders a single run creates."""
     return f"{_dt.datetime.now(_dt.timezone.utc).strftime('%Y%m%dT%H%M%S')}-{os.getpid()}-{uuid.uuid4().hex[:8]}"
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on whatever file system the path names."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))

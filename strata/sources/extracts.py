@@ -23,6 +23,7 @@ shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -45,12 +46,27 @@ def file_stem(file_name: str | Column = "file_name") -> Column:
     return F.regexp_extract(base, r"^(.*)_[^_]*$", 1)
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no); repeated lines are equal in all three columns.
+def file_ranges(lines: DataFrame) -> dict[str, tuple[str, str]]:
+    """First and last file name of every source table that has lines.
+
+    Reads only the file names.  A filter on the range reaches the Parquet reader, which then skips row
+    groups of other tables; a filter on the stem, a computed value, does not."""
+    table = F.create_map(*[F.lit(x) for t, stem in EXTRACT_STEMS.items() for x in (stem, t)])[file_stem()]
+    ranges = lines.groupBy(table.alias("table")).agg(F.min("file_name"), F.max("file_name")).filter("table IS NOT NULL")
+    return {name: (first, last) for name, first, last in ranges.collect()}
+
+
+def lines_of_table(lines: DataFrame, table: str, ranges: dict[str, tuple[str, str]]) -> DataFrame:
+    """The lines between the first and the last file of a table, which may include others'."""
+    return lines.filter(F.col("file_name").between(*ranges[table])) if table in ranges else lines.filter(F.lit(False))
+
+
+def distinct_lines(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per (file_name, line_no) and ``keep``; repeated lines are equal in all these columns.
 
     A hash aggregate with map-side combine, so repeats are removed before the
     shuffle however many copies one line has."""
-    return lines.select("file_name", "line_no", "line").distinct()
+    return lines.select(*keep, "file_name", "line_no", "line").distinct()
 
 
 def _strip_cr(line: Column) -> Column:
@@ -80,15 +96,16 @@ def _field_problem(name: str, dtype: T.DataType, raw: Column) -> tuple[Column, C
     return typed, problem
 
 
-def parse_lines(lines: DataFrame, schema: T.StructType, dedupe: bool = True) -> DataFrame:
-    """Parse data lines against ``schema``.
+def parse_lines(lines: DataFrame, schema: T.StructType, dedupe: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """Parse data lines against ``schema``.  Columns named in ``keep``, such as the day of a
+    delivery, tell lines apart like their file and number, and come first in the result.
 
     Returns the schema's columns plus ``file_name``, ``line_no``, ``line``
     and ``reject_reason`` (NULL for an accepted line).  Header and empty
     lines are left out; repeated (file, line) pairs count once (pass
     ``dedupe=False`` when the input is already free of repeats, as in a
     stream that drops them with its own state)."""
-    data = (distinct_lines(lines) if dedupe else lines).filter(F.col("line_no") != 1)
+    data = (distinct_lines(lines, keep) if dedupe else lines).filter(F.col("line_no") != 1)
     text = _strip_cr(F.col("line"))
     data = data.withColumn("__text", text).filter(F.col("__text") != "")
     fields = F.split(F.col("__text"), ",", -1)
@@ -103,13 +120,13 @@ def parse_lines(lines: DataFrame, schema: T.StructType, dedupe: bool = True) ->
         typed.append(value.cast(field.dataType).alias(field.name))
         problems.append(problem)
     reason = reduce(lambda a, b: F.coalesce(a, b), problems)
-    return data.select(*typed, *LINE_COLUMNS, reason.alias(REJECT_REASON))
+    return data.select(*keep, *typed, *LINE_COLUMNS, reason.alias(REJECT_REASON))
 
 
-def parse_extract_lines(lines: DataFrame, table: str, dedupe: bool = True) -> DataFrame:
+def parse_extract_lines(lines: DataFrame, table: str, dedupe: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Parse the lines of one source table's extract files (see ``parse_lines``)."""
     stem = EXTRACT_STEMS[table]
-    return parse_lines(lines.filter(file_stem() == F.lit(stem)), BRONZE[table], dedupe=dedupe)
+    return parse_lines(lines.filter(file_stem() == F.lit(stem)), BRONZE[table], dedupe=dedupe, keep=keep)
 
 
 def lines_by_stem(lines: DataFrame) -> DataFrame:
@@ -117,9 +134,17 @@ def lines_by_stem(lines: DataFrame) -> DataFrame:
     return distinct_lines(lines).withColumn("stem", file_stem())
 
 
-def accepted_rows(parsed: DataFrame, table: str) -> DataFrame:
+def accepted_rows(parsed: DataFrame, table: str, keep: Sequence[str] = ()) -> DataFrame:
     """Typed bronze rows of accepted lines, values as sent."""
-    return parsed.filter(F.col(REJECT_REASON).isNull()).select(*[f.name for f in BRONZE[table].fields])
+    return parsed.filter(F.col(REJECT_REASON).isNull()).select(*keep, *[f.name for f in BRONZE[table].fields])
+
+
+def split_by_outcome(parsed: DataFrame) -> DataFrame:
+    """Parsed lines ready to be written once, split by ``outcome``: typed values of
+    ``accepted`` lines, and text and reason of ``rejected`` ones."""
+    rejected = F.col(REJECT_REASON).isNotNull()
+    return parsed.withColumns({"line": F.when(rejected, F.col("line")), "reason": F.col(REJECT_REASON),
+                               "outcome": F.when(rejected, "rejected").otherwise("accepted")}).drop(REJECT_REASON)
 
 
 def rejected_lines(parsed: DataFrame, table: str) -> DataFrame:

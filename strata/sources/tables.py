@@ -38,3 +38,9 @@ def read_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Raw extract files as text lines: file_name, line_no, line."""
     return read_parquet_table(spark, folder, "extract_lines").select(
         F.col("file_name").cast("string"), F.col("line_no").cast("long"), F.col("line").cast("string"))
+
+
+def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw extract lines of consecutive deliveries: delivered_on, file_name, line_no, line."""
+    return read_parquet_table(spark, folder, "extract_deliveries").select(
+        F.col("delivered_on").cast("date"), F.col("file_name").cast("string"), F.col("line_no").cast("long"), F.col("line").cast("string"))

@@ -3,10 +3,9 @@
 ``start_bronze_sales_stream`` appends parsed sales lines to the bronze sales
 table as extract files arrive.  Each (file, line number) is kept exactly
 once: the stream drops repeats with streaming state that has no watermark,
-so a line is never discarded for arriving late, and every micro-batch is
-written to its own batch folder with overwrite, so a batch replayed after a
-failure replaces its own output instead of adding to it.  Rejected lines go
-to the quarantine table the same way.
+so a line is never discarded for arriving late, and the table's log takes every
+micro-batch once, also when it is replayed after a failure.  Rejected lines go
+to the table's quarantine the same way.
 
 ``start_daily_sales_stream`` maintains daily totals from the same lines: a
 streaming aggregation by order date with no watermark, so old lines arriving
@@ -25,12 +24,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strata.functions import amounts
 from strata.functions.dates import parse_int_date
+from strata.plans import loads
 from strata.schemas import BRONZE
-from strata.session import warehouse_root
 from strata.sources import extracts
-from strata.streaming.inputs import landed_table
+from strata.sources.warehouse import Stored, Warehouse
+from strata.streaming.inputs import checkpoint_for, landed_table, start
 
-SALES = "crm_sales_details"
+SALES, DAILY = "crm_sales_details", "daily_sales"
 LINES_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
     T.StructField("line_no", T.LongType()),
@@ -56,22 +56,18 @@ def new_sales_lines(lines: DataFrame) -> DataFrame:
     return sales.dropDuplicates(["file_name", "line_no"])
 
 
-def start_bronze_sales_stream(lines: DataFrame, table_dir: str, rejects_dir: str, checkpoint: str,
-                              available_now: bool = True) -> StreamingQuery:
-    """Append accepted sales lines to ``table_dir`` and rejects to ``rejects_dir``."""
-    schema = BRONZE[SALES]
+def start_bronze_sales_stream(lines: DataFrame, warehouse: Warehouse, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append accepted sales lines to bronze, and rejected ones to their quarantine."""
+    def write_batch(batch: DataFrame, progress: dict) -> None:
+        # A replayed batch writes to the same folder again.
+        folder = f"{warehouse.path('bronze', SALES)}/{checkpoint.rsplit('/', 1)[-1]}-{progress['batch']:08d}"
+        warehouse.write(extracts.split_by_outcome(extracts.parse_lines(batch, BRONZE[SALES], dedupe=False)), folder,
+                        partition_by=["outcome"])
+        rejected = warehouse.part(f"{folder}/outcome=rejected", loads.REJECTED)
+        warehouse.publish("bronze", {f"{loads.REJECTS_TABLE}_{SALES}": rejected}, append=True, register=False, stream=progress)
+        warehouse.publish("bronze", {SALES: warehouse.part(f"{folder}/outcome=accepted", BRONZE[SALES])}, append=True, stream=progress)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = extracts.parse_lines(batch, schema, dedupe=False).persist()
-        accepted = extracts.accepted_rows(parsed, SALES)
-        rejected = extracts.rejected_lines(parsed, SALES).drop("table_name")
-        accepted.write.mode("overwrite").parquet(f"{table_dir}/batch_id={batch_id}")
-        rejected.write.mode("overwrite").parquet(f"{rejects_dir}/batch_id={batch_id}")
-        parsed.unpersist()
-
-    writer = new_sales_lines(lines).writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return start(new_sales_lines(lines), write_batch, checkpoint, available_now)
 
 
 def daily_sales(lines: DataFrame) -> DataFrame:
@@ -89,43 +85,39 @@ def daily_sales(lines: DataFrame) -> DataFrame:
                  F.sum(F.col("quantity").cast("long")).alias("total_quantity")))
 
 
-def start_daily_sales_stream(lines: DataFrame, table_dir: str, checkpoint: str,
-                             available_now: bool = True) -> StreamingQuery:
-    """Keep ``table_dir`` equal to the daily totals of all lines seen so far.
+def start_daily_sales_stream(lines: DataFrame, warehouse: Warehouse, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the gold table ``daily_sales`` equal to the daily totals of all lines seen so far.
 
     The aggregate runs in complete mode (one row per day, so the state and
-    each rewrite stay small) and every batch replaces the table, which makes
-    a replayed batch harmless."""
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_dir)
+    each rewrite stay small) and every batch replaces the table."""
+    def write_batch(batch: DataFrame, progress: dict) -> None:
+        folder = warehouse.new_folder("gold", DAILY)
+        warehouse.write(batch, folder)
+        warehouse.publish("gold", {DAILY: Stored([folder], batch.schema)}, stream=progress)
 
-    writer = (daily_sales(lines).writeStream.outputMode("complete").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return start(daily_sales(lines), write_batch, checkpoint, available_now, mode="complete")
 
 
 def stream_bronze_sales_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the bronze sales stream over ``{folder}/extract_lines.parquet`` until
     all available input is processed, and return the bronze sales rows."""
-    path, file_name, progress = landed_table(spark, folder, "extract_lines")
-    root = f"{warehouse_root(spark)}/streams/bronze_sales-{progress}"
-    query = start_bronze_sales_stream(read_lines_stream(spark, path, file_glob=file_name),
-                                      f"{root}/crm_sales_details", f"{root}/extract_rejects",
-                                      f"{root}/_checkpoint")
-    query.awaitTermination()
-    return spark.read.parquet(f"{root}/crm_sales_details").select(*[f.name for f in BRONZE[SALES].fields])
+    warehouse, landed = Warehouse(spark), landed_table(spark, folder, "extract_lines")
+    warehouse.create_layers()
+    checkpoint = checkpoint_for(warehouse, "bronze_sales", "bronze", SALES, landed.files)
+    lines = read_lines_stream(spark, landed.path, file_glob=landed.file_name)
+    start_bronze_sales_stream(lines, warehouse, checkpoint).awaitTermination()
+    return warehouse.table("bronze", SALES)
 
 
 def stream_daily_sales_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run the daily sales stream over ``{folder}/extract_lines.parquet`` until
     all available input is processed, and return the daily totals."""
-    path, file_name, progress = landed_table(spark, folder, "extract_lines")
-    root = f"{warehouse_root(spark)}/streams/daily_sales-{progress}"
-    query = start_daily_sales_stream(read_lines_stream(spark, path, file_glob=file_name),
-                                     f"{root}/daily_sales", f"{root}/_checkpoint")
-    query.awaitTermination()
-    return spark.read.parquet(f"{root}/daily_sales").select("order_date", "lines", "total_sales", "total_quantity")
+    warehouse, landed = Warehouse(spark), landed_table(spark, folder, "extract_lines")
+    warehouse.create_layers()
+    checkpoint = checkpoint_for(warehouse, "daily_sales", "gold", DAILY, landed.files)
+    lines = read_lines_stream(spark, landed.path, file_glob=landed.file_name)
+    start_daily_sales_stream(lines, warehouse, checkpoint).awaitTermination()
+    return warehouse.table("gold", DAILY)
 
 
 # --------------------------------------------------------------------------

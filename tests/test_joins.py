@@ -1,36 +1,49 @@
-"""Joins give the same rows whether lookups are broadcast or shuffled."""
+"""Joins give the same rows whether lookups are broadcast, shuffled or split.  The rows are made up for the test."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
-from strata import jobs
 from strata.operators import model
-from strata.plans import audits, gold, reports
+from strata.plans import audits, reports
+from strata.plans.gold import build_gold_model
+from strata.plans.silver import SILVER_TRANSFORMS
+from strata.schemas import BRONZE
+from test_star_schema import AS_OF, ROWS, rows
+
+NO_BROADCAST = {model.BROADCAST_ROWS_CONF: "0", "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+SPLIT = NO_BROADCAST | {model.SKEW_BYTES_CONF: "0", model.SKEW_ROWS_CONF: "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture
-def shuffled(spark):
-    spark.conf.set(model.BROADCAST_ROWS_CONF, "0")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield spark
-    spark.conf.unset(model.BROADCAST_ROWS_CONF)
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
-@pytest.mark.parametrize("job,sql", [
-    (jobs.dim_customers, gold.DIM_CUSTOMERS_SQL),
-    (jobs.fact_sales, gold.FACT_SALES_SQL),
-    (jobs.customer_report, reports.CUSTOMER_REPORT_SQL),
-    (jobs.fact_fanout_lines, audits.FACT_FANOUT_LINES_SQL),
-])
-def test_shuffle_joins_match_reference(shuffled, job, sql):
-    folder = data_dir("odd")
-    df = job(shuffled, folder)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "__dkey" not in plan or "SortMergeJoin" in plan
-    assert_same_rows(rows_of_spark(df), rows_of_duck(duck(folder), sql))
+def settings(spark):
+    changed = {}
+
+    def change(conf):
+        for key, value in conf.items():
+            changed.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+    yield change
+    for key, value in changed.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@pytest.mark.parametrize("conf", [{}, NO_BROADCAST, SPLIT], ids=["broadcast", "shuffled", "split"])
+def test_gold_tables_by_every_join(spark, settings, conf):
+    settings(conf)
+    twice = ROWS | {"erp_loc_a101": [("CU-1", "DE"), ("CU1", "US"), ("CU-2", " "), (None, "DE")]}
+    silver = {t: SILVER_TRANSFORMS[t](spark.createDataFrame(twice[t], BRONZE[t]), AS_OF) for t in twice}
+    gold = build_gold_model(silver)
+    assert rows(gold.dim_customers, "customer_key", "customer_id", "gender", "country") == [
+        (1, 1, "Female", "Germany"), (2, 1, "Female", "USA"), (3, 2, "Male", "N/A")]
+    fact = gold.fact_sales
+    assert rows(fact, "order_number", "product_key", "customer_key", "sales_amount") == [
+        ("SO1", 2, 1, 10), ("SO1", 2, 2, 10), ("SO2", 1, 3, 12), ("SO3", None, None, 9)]
+    plan = fact._jdf.queryExecution().executedPlan().toString()
+    assert ("SortMergeJoin" in plan) == bool(conf)
+    assert rows(reports.customer_report(gold), "customer_key", "orders", "total_sales") == [(1, 1, 10), (2, 1, 10), (3, 1, 12)]
+    assert rows(audits.fact_fanout_lines(silver["crm_sales_details"], gold), "sls_ord_num") == [("SO1",)]
 
 
 def test_null_keys_never_match(spark):
@@ -38,3 +51,17 @@ def test_null_keys_never_match(spark):
     right = spark.createDataFrame([("a", 10), (None, 99)], "k string, key int")
     out = model.lookup_surrogate_key(left, right, "k", "k", "key", dim_rows=10**9)
     assert sorted((r.id, r.key) for r in out.collect()) == [(1, None), (2, 10), (3, None), (4, 10)]
+
+
+def test_a_common_key_is_split_over_tasks(spark, settings, tmp_path):
+    settings(SPLIT | {model.SKEW_ROWS_CONF: "200"})
+    left = spark.createDataFrame([(i, f"K{i}") for i in range(50)] + [(50, None)], "id int, k string")
+    common = F.when(F.col("id") % 3 == 0, F.lit("k7 ")).otherwise(F.concat(F.lit("K"), F.col("id") % 40))
+    spark.range(9000).select(common.alias("key"), F.lit(1).alias("v")).write.parquet(f"{tmp_path}/lookup")
+    lookup = spark.read.parquet(f"{tmp_path}/lookup")
+    joined = model.enrich(left, lookup, "k", "key", ["v"])
+    found = {r.id: (r["count"], r.v) for r in joined.groupBy("id", "v").count().collect()}
+    assert len(found) == 51 and found[7] == (3150, 1) and found[8] == (150, 1)
+    assert all(found[i] == (1, None) for i in [*range(40, 51)])
+    shares = [r[0] for r in joined.filter("id = 7").groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert len(shares) > 4 and max(shares) < 3150 / 2

@@ -1,6 +1,7 @@
 """Publishing of table versions: what readers see while loads run or fail."""
 
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from strata import jobs
 from strata.plans import loads
 from strata.plans.silver import silver_from_sources
-from strata.sources.warehouse import Warehouse
+from strata.sources.warehouse import Stored, Warehouse
 from strata.streaming import sales
 from conftest import data_dir
 
@@ -38,6 +39,32 @@ def test_earlier_result_stays_readable(spark, warehouse):
     assert warehouse.table("silver", "t").count() == 5 and spark.table("v_silver.t").count() == 5
 
 
+def test_load_that_finishes_last_is_read(spark, warehouse):
+    warehouse.create_layers()
+    first, second = (Warehouse(spark, warehouse.root, "v_") for _ in range(2))
+    folder = first.new_folder("silver", "o")  # starts before the second load and ends after it
+    second.replace("silver", "o", numbers(spark, 2))
+    first.write(numbers(spark, 4), folder)
+    first.publish("silver", {"o": Stored([folder], numbers(spark, 4).schema)})
+    assert warehouse.table("silver", "o").count() == spark.table("v_silver.o").count() == 4
+
+
+def test_loads_that_finish_together_are_all_kept(spark, warehouse):
+    def add(n):
+        Warehouse(spark, warehouse.root, "v_").append("audit", "together", numbers(spark, n))
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(add, range(1, 9)))
+    assert warehouse.table("audit", "together").count() == 36
+
+
+def test_a_load_returns_its_own_rows(spark, warehouse):
+    warehouse.create_layers()
+    mine = warehouse.replace("silver", "m", numbers(spark, 2)).data
+    Warehouse(spark, warehouse.root, "v_").replace("silver", "m", numbers(spark, 5))
+    assert mine.count() == 2
+
+
 def test_failed_fact_leaves_all_gold_tables(spark, warehouse):
     silver = silver_from_sources(spark, data_dir("sf0.001"), jobs.AS_OF)
     loads.publish_gold(silver, warehouse)
