@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.batches import slices
 from strata.llm.components import connected_components
 from strata.llm.scratch import ScratchTables, pin
 from strata.llm.signature_tree import Level, candidate_pairs
@@ -33,7 +34,7 @@ BITMAP_BITS = 2048
 #: Members of a group that one task compares.
 GROUP_ROWS = 2000
 
-_MEMO_WORDS = 800_000
+_MEMO_WORDS = 1 << 17
 _RANDOM = np.random.default_rng(5)
 _PLACES = _RANDOM.integers(1, 1 << 63, SHINGLE_WORDS + 1, dtype=np.uint64) | np.uint64(1)
 _ORDERS = _RANDOM.integers(1, 1 << 32, (BANDS * BAND_ROWS, 1), dtype=np.uint32) | np.uint32(1)
@@ -98,7 +99,7 @@ def bitmap(hashes: np.ndarray) -> np.ndarray:
 def signatures(docs: DataFrame) -> DataFrame:
     """Size, identity, band keys and bitmap of every document's set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for text in batch.column(1):
                 held = shingles(text.as_py())
@@ -119,7 +120,7 @@ def signatures(docs: DataFrame) -> DataFrame:
 def whole_sets(docs: DataFrame) -> DataFrame:
     """``doc_id, n, held``: the sets themselves, 32 bits of each hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             held = [shingles(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(map(len, held), pa.int64()),

@@ -25,15 +25,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.llm.batches import slices
 from strata.llm.scratch import ScratchTables, pin
 from strata.llm.tokenizer import id_type, read_tokenizer, token_ids
 
 WINDOW = 4096
 END_ID = 2
 
-#: Documents whose ids are held at once while tokenizing.
-_SLICE = 500
-
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, id_column: str, text_column: str) -> DataFrame:
     """Ids of every document with its place in its partition:
@@ -47,16 +45,14 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, id_column: str,
         part, before = TaskContext.get().partitionId(), 0
         memo = token_ids(shared.value, dtype)
         end, width = np.array([end_id], dtype=dtype).tobytes(), np.dtype(dtype).itemsize
-        for whole in batches:
-            for at in range(0, whole.num_rows, _SLICE):
-                batch = whole.slice(at, _SLICE)
-                ids = [memo.encode(text or "") + end for text in batch.column(1).to_pylist()]
-                counts = np.array([len(x) // width for x in ids], dtype=np.int64)
-                starts = before + np.cumsum(counts) - counts
-                before += int(counts.sum())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(np.full(len(ids), part, np.int32)), pa.array(starts), pa.array(counts),
-                     pa.array(ids, pa.binary())], names=["doc_id", "part", "before", "doc_tokens", "ids"])
+        for batch in slices(batches):
+            ids = [memo.encode(text or "") + end for text in batch.column(1).to_pylist()]
+            counts = np.array([len(x) // width for x in ids], dtype=np.int64)
+            starts = before + np.cumsum(counts) - counts
+            before += int(counts.sum())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(np.full(len(ids), part, np.int32)), pa.array(starts), pa.array(counts),
+                 pa.array(ids, pa.binary())], names=["doc_id", "part", "before", "doc_tokens", "ids"])
 
     return docs.select(id_column, text_column).mapInArrow(
         run, f"doc_id {id_kind}, part int, before bigint, doc_tokens bigint, ids binary")
@@ -68,7 +64,7 @@ def cut(tokenized: DataFrame, window: int, dtype: str, keep_ids: bool) -> DataFr
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             position, total = batch.column(1).to_numpy(), batch.column(2).to_numpy()
             first, last = position // window, (position + total - 1) // window
             pieces = last - first + 1
