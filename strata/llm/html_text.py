@@ -42,15 +42,54 @@ RAW_TAGS = "script|style|noscript|template|textarea|iframe|object|svg|canvas"
 #: Elements without content.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in class, id or role that mark page furniture.
+_WORDS = (r"ads?|adverts?|advertisements?|advertising|sponsor(?:ed|s)?|promo(?:tion)?s?|banner|nav|navbar|navigation|menu|menubar|breadcrumbs?"
+          r"|sidebar|footer|masthead|site-header|page-header|cookies?|consent|notice|gdpr|newsletter|subscribe|popup|modal|comments?"
+          r"|comment-list|disqus|replies|related|share|social|widget|login|search|complementary|contentinfo|alert")
 FURNITURE_WORDS = re.compile(
-    r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?<!has-)(?<!no-)(?<!with-)(?<!without-)(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed|s)?|promo(?:tion)?s?"""
-    r"""|banner|nav|navbar|navigation|menu|menubar|breadcrumbs?|sidebar|footer|masthead|site-header|page-header|cookies?"""
-    r"""|consent|notice|gdpr|newsletter|subscribe|popup|modal|comments?|comment-list|disqus|replies|related|share|social"""
-    r"""|widget|login|search|complementary|contentinfo|alert)(?![a-z])""", re.IGNORECASE)
-
-_MARKUP = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({RAW_TAGS})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>"""
-    r"""|<[!?][^>]*>""", re.IGNORECASE | re.DOTALL)
+    rf"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?<!has-)(?<!no-)(?<!with-)(?<!without-)(?:{_WORDS})(?![a-z])""", re.IGNORECASE)
+
+#: What may follow such a word in a name that still means furniture: a "share-box" does, a "share-price" doesn't.
+_PARTS = (r"ads?|areas?|articles?|bars?|blocks?|body|bottom|box|buttons?|containers?|content|forms?|heading|icons?|inner|items?|left"
+          r"|links?|lists?|media|news|now|posts?|right|sections?|signup|slots?|stories|text|title|top|units?|widgets?|wrap|wrapper|[0-9]+")
+_NAMED = re.compile(r"""(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_FURNITURE_NAME = re.compile(rf"(?:.*[-_])?(?:{_WORDS})(?:[-_](?:{_PARTS}))*", re.IGNORECASE)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+
+_RAW = rf"<!--.*?(?:-->|\Z)|<({RAW_TAGS})\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+_MARKUP, _LOOSE_MARKUP = (re.compile(rf"{_RAW}|<(/?)([a-zA-Z][^\s/>]*+)({attributes})>|<[!?][^>]*+>", re.IGNORECASE | re.DOTALL)
+                          for attributes in (r"""(?:"[^"]*"|'[^']*'|[^'">])*+""", "[^>]*+"))
+_TAG_START = re.compile("<(?:[!?]|/?[a-zA-Z])")
+
+
+def markup(html: str) -> Iterator[re.Match]:
+    """All tags and comments of a page, each part of which is read a bounded number of times.
+
+    A tag whose quotes don't end is one that the page's author broke; from there on tags end at the next ">"."""
+    pattern, at = _MARKUP, html.find("<")
+    while at >= 0:
+        match = pattern.match(html, at)
+        if match:
+            yield match
+            at = html.find("<", match.end())
+        elif not _TAG_START.match(html, at):
+            at = html.find("<", at + 1)
+        elif pattern is _MARKUP and html.find(">", at) >= 0:
+            pattern = _LOOSE_MARKUP
+        else:
+            return
+
+
+def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element's names mark it as page furniture.
+
+    Headings never are.  In articles and for paragraphs a whole name must say so, and
+    the id of a section is its topic."""
+    if tag in HEADINGS or "=" not in attributes or not FURNITURE_WORDS.search(attributes):
+        return False
+    if not in_article and tag != "p":
+        return True
+    return any(_FURNITURE_NAME.fullmatch(name) for kind, *values in _NAMED.findall(attributes)
+               if not (tag == "section" and kind.lower() == "id") for name in "".join(values).split())
 
 
 #: Places of a line: in the open, inside furniture, or (from 0) in a wrapper that only looks like furniture.
@@ -117,7 +156,7 @@ def page_lines(html: str) -> tuple[list[Line], list[Box]]:
         if element.box != opened[-1].box:
             boxes[element.box].end = len(lines)
 
-    for match in _MARKUP.finditer(html):
+    for match in markup(html):
         parts.append(html[at:match.start()])
         at = match.end()
         tag = (match[3] or "").lower()
@@ -145,7 +184,7 @@ def page_lines(html: str) -> tuple[list[Line], list[Box]]:
 
         around = opened[-1]
         place, box, article = around.place, around.box, around.article
-        named = "=" in attributes and tag not in ("html", "body") and FURNITURE_WORDS.search(attributes)
+        named = tag not in ("html", "body") and is_furniture(tag, attributes, article >= 0)
         # Article elements inside another one are parts of it or comments.
         own_article = tag in ("article", "main") and not depths["article"]
         if own_article and not (named and place >= 0):

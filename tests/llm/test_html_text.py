@@ -1,3 +1,7 @@
+import time
+
+import pytest
+
 from strata.llm.html_text import extract_main_text, main_text
 
 
@@ -67,3 +71,22 @@ def test_teasers_in_article_elements_do_not_replace_the_story():
 
 def test_articles_side_by_side_are_all_kept():
     assert main_text(f"<article>{STORY}</article><article>Short</article><p>stray</p>") == f"{STORY.strip()}\nShort"
+
+
+def test_names_of_topics_are_no_furniture():
+    page = """<article><h1>Title</h1><p>Text.</p><h2 id="related-work">Related work</h2><p>More text.</p>
+      <section id="search"><h2>Search</h2><p>How to search.</p></section><p class="share-price">It rose.</p>
+      <div class="related-articles"><a>Other</a></div><p class="ad">Buy</p><div class="share-box">Share</div>
+      <section class="comments"><p>First!</p></section></article>"""
+    assert main_text(page) == "Title\nText.\nRelated work\nMore text.\nSearch\nHow to search.\nIt rose."
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<p class='x", '<a ">"', "<p>word ", "</p", "<!-", "<script", "a < b <", "<div class=ad>", '<p title="a>b" id=\'">'])
+def test_broken_markup_is_read_in_one_go(piece):
+    start = time.process_time()
+    main_text(f"<p>{STORY}</p>" + piece * (1_000_000 // len(piece)))
+    assert time.process_time() - start < 8
+
+
+def test_text_after_a_broken_tag_stays():
+    assert main_text(f'<p title="open>{STORY}</p><p>And <b>on</b>.</p>') == f"{STORY.strip()}\nAnd on."
