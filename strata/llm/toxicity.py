@@ -26,6 +26,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.scratch import ScratchTables
+
 #: Most labelled documents of each class that the lexicon is learned from.
 TOXIC_SAMPLE, CLEAN_SAMPLE = 1500, 2500
 
@@ -45,6 +47,8 @@ _WORD = re.compile(r"[^\W\d_]+")
 PREFIX_CHARS = range(4, 9)
 #: Documents of the sample that must hold an entry, and its least log-odds.
 MIN_SUPPORT, MIN_WEIGHT = 3, 4.0
+#: Entries considered for the lexicon, those that mark toxic texts best; bounds the memory of learning.
+CANDIDATE_ENTRIES = 4000
 #: Entries that each toxic document of the sample should be found by.
 COVER = 3
 
@@ -125,7 +129,7 @@ def choose_lexicon(toxic: list[str], clean: list[str]) -> dict[str, float]:
     others = Counter(e for text in clean for e in entries_in(text) if e in counts)
     weight = {e: math.log((n + 0.5) / (len(toxic) + 1)) - math.log((others[e] + 0.5) / (len(clean) + 1))
               for e, n in counts.items()}
-    able = sorted((e for e, w in weight.items() if w >= MIN_WEIGHT), key=lambda e: (-counts[e] * weight[e], -len(e), e))[:4000]
+    able = sorted((e for e, w in weight.items() if w >= MIN_WEIGHT), key=lambda e: (-counts[e] * weight[e], -len(e), e))[:CANDIDATE_ENTRIES]
     place = {e: i for i, e in enumerate(able)}
     holds = np.zeros((len(able), len(toxic)), dtype=np.float32)
     for column, text in enumerate(toxic):
@@ -181,9 +185,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     sample = F.broadcast(picked[0].unionByName(picked[1]))  # at most as many rows as the two limits allow
     rows = docs.select(F.col(id_column).alias("__id"), F.col(text_column).alias("__text")).join(sample, "__id")
 
+    tables = ScratchTables(docs.sparkSession)
+    sampled = tables.write("sample", rows)  # one job reads all documents; the few rows kept are then read at once
     texts: dict[bool, list[str]] = {True: [], False: []}
-    for row in rows.select("__text", "__toxic").toLocalIterator():
+    for row in sampled.coalesce(1).toLocalIterator():
         texts[row["__toxic"] == 1].append(fold(row["__text"] or ""))
+    tables.drop()
     toxic, clean = texts[True], texts[False]
     if not toxic or not clean:
         return ToxicityModel()
