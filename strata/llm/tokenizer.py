@@ -20,7 +20,7 @@ _WHITE = re.compile(r"[^\S\x1c-\x1f]+")
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 #: Entries a word memo may hold before it starts anew.
-MEMO_WORDS = 200_000
+MEMO_WORDS = 400_000
 
 
 def read_tokenizer(path: str) -> str:
