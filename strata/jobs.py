@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import approx, audits, checks, deliveries, gold, loads, reports
+from strata.plans import alerts, approx, audits, checks, customer_history, deliveries, gold, loads, reports
 from strata.plans.gold import GoldModel, build_gold_model
 from strata.plans.silver import EXAMPLE_AS_OF, SILVER_TRANSFORMS, silver_from_sources
 from strata.sources import extracts
@@ -185,6 +185,16 @@ def customer_key_stability(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.customer_key_stability(read_deliveries(spark, folder))
 
 
+def dim_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Build and store the history of all customers over all deliveries."""
+    return customer_history.extend_customer_history(read_deliveries(spark, folder), Warehouse(spark), AS_OF, rebuild=True)
+
+
+def delivery_quality_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the quality checks on every delivery; store the results and log alerts."""
+    return alerts.check_deliveries(read_deliveries(spark, folder), Warehouse(spark), AS_OF)
+
+
 # ----- checks --------------------------------------------------------------------
 
 def _silver_check(fn, table: str):

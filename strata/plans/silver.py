@@ -12,6 +12,7 @@ The ``*_SQL`` constants state the same results in SQL over the bronze tables
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,26 +35,28 @@ def resolve_as_of(as_of: _dt.datetime | None) -> _dt.datetime:
     return as_of if as_of is not None else _dt.datetime.now().replace(microsecond=0)
 
 
-def _conform(df: DataFrame, table: str) -> DataFrame:
+def _conform(df: DataFrame, table: str, keep: Sequence[str] = ()) -> DataFrame:
     schema = SILVER[table]
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*keep, *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def silver_customers(bronze: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:
+def silver_customers(bronze: DataFrame, as_of: _dt.datetime | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Latest record per customer id, names trimmed, codes mapped to labels.
 
     Rows without an id are dropped.  The latest ``cst_create_date`` wins, NULL
     dates last; ties go to the row smallest in the remaining columns.
     ``cst_key`` is kept as sent.  Status and gender codes are compared with
     trailing spaces removed but leading ones kept, as the source does.
+    Columns named in ``keep``, such as the day of a delivery, separate snapshots
+    that are cleansed side by side.
     """
     as_of = resolve_as_of(as_of)
     df = cleanse.drop_null_keys(bronze, ["cst_id"])
-    df = cleanse.latest_per_key(df, ["cst_id"], "cst_create_date")
+    df = cleanse.latest_per_key(df, [*keep, "cst_id"], "cst_create_date")
     df = cleanse.trim_columns(df, ["cst_firstname", "cst_lastname"])
     df = cleanse.map_code_columns(df, {"cst_marital_status": codes.MARITAL_STATUS, "cst_gndr": codes.CRM_GENDER},
                                   trim=False)
-    return _conform(cleanse.with_load_timestamp(df, as_of), "crm_cust_info")
+    return _conform(cleanse.with_load_timestamp(df, as_of), "crm_cust_info", keep)
 
 
 def silver_products(bronze: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:
@@ -86,22 +89,22 @@ def silver_sales(bronze: DataFrame, as_of: _dt.datetime | None = None, on_invali
     return _conform(cleanse.with_load_timestamp(df, as_of), "crm_sales_details")
 
 
-def silver_demographics(bronze: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:
+def silver_demographics(bronze: DataFrame, as_of: _dt.datetime | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """ERP ids aligned with CRM keys (one 'NAS' prefix removed), future birth
     dates blanked and gender spellings mapped.  No deduplication."""
     as_of = resolve_as_of(as_of)
     df = cleanse.strip_prefix(bronze, "cid", "NAS")
     df = cleanse.null_future_dates(df, "bdate", as_of)
     df = cleanse.map_code_columns(df, {"gen": codes.ERP_GENDER}, trim=True)
-    return _conform(cleanse.with_load_timestamp(df, as_of), "erp_cust_az12")
+    return _conform(cleanse.with_load_timestamp(df, as_of), "erp_cust_az12", keep)
 
 
-def silver_locations(bronze: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:
+def silver_locations(bronze: DataFrame, as_of: _dt.datetime | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """ERP location ids without hyphens and standardised country names."""
     as_of = resolve_as_of(as_of)
     df = cleanse.remove_chars(bronze, "cid", "-")
     df = cleanse.map_code_columns(df, {"country": codes.COUNTRY}, trim=True)
-    return _conform(cleanse.with_load_timestamp(df, as_of), "erp_loc_a101")
+    return _conform(cleanse.with_load_timestamp(df, as_of), "erp_loc_a101", keep)
 
 
 def silver_categories(bronze: DataFrame, as_of: _dt.datetime | None = None) -> DataFrame:
