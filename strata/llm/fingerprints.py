@@ -5,8 +5,13 @@ fills.  Two gamma variates and a uniform one, drawn from the term's hash alone,
 turn a term and its weight into a priority and a sample; the term of lowest
 priority gives the sample of a slot.  Two texts then agree in a slot with the
 probability of their generalised Jaccard similarity, the sum of the lower
-weights over the sum of the higher ones.  Each term competes in the one
-slot that its hash names, so all slots are filled in one pass over the terms.
+weights over the sum of the higher ones.
+
+A term is cut into pieces of bounded weight, which leaves that similarity as it is,
+and each piece competes in the one slot that its hash names.  So all slots are
+filled in one pass over the terms, a word that fills half of a text fills half of
+the slots, and the agreement of two fingerprints estimates the similarity of
+short texts as well as that of long ones.
 """
 
 from __future__ import annotations
@@ -17,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLOTS = 128
+#: Largest weight that competes in one slot.
+PIECE = 8
 #: Priorities are compared to this part of a natural logarithm.
 _STEPS = float(1 << 23)
 
@@ -26,6 +33,13 @@ def _uniform(term: Column, number: int) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(term, F.lit(number)), 11) + 1) / F.lit(float(1 << 53))
 
 
+def in_pieces(term: Column, weight: Column) -> Column:
+    """``piece`` and ``share`` of a term cut into pieces of at most ``PIECE``: the same pieces in every text, the last one excepted."""
+    last = F.floor((weight - 1) / PIECE).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(
+        F.when(i == 0, term).otherwise(F.xxhash64(term, i)).alias("piece"), F.least(F.lit(PIECE), weight - i * PIECE).alias("share")))
+
+
 def draw(term: Column, weight: Column) -> Column:
     """Priority (upper 32 bits, lowest wins) and sample (lower 32 bits) of a weighted term."""
     rate = -F.log(_uniform(term, 1) * _uniform(term, 2))  # gamma with shape 2
@@ -89,8 +103,9 @@ def fingerprint_documents(docs: DataFrame, id_column: str = "doc_id", text_colum
     copies = texts.select("part", "place", F.posexplode(F.array("text", "edited")).alias("copy", "text"))
     words = copies.select("part", "place", "copy", F.explode(F.split("text", r"\s+")).alias("word")).filter("word != ''")
     terms = words.groupBy("part", "place", "copy", F.xxhash64("word").alias("term")).agg(F.sum(F.length("word")).alias("weight"))
-    samples = terms.groupBy("part", "place", "copy", F.pmod("term", F.lit(slots)).alias("slot")).agg(
-        F.min(draw(F.col("term"), F.col("weight"))).alias("least"))
+    pieces = terms.select("part", "place", "copy", F.inline(in_pieces(F.col("term"), F.col("weight"))))
+    samples = pieces.groupBy("part", "place", "copy", F.pmod("piece", F.lit(slots)).alias("slot")).agg(
+        F.min(draw(F.col("piece"), F.col("share"))).alias("least"))
     value = F.shiftleft("slot", 16).bitwiseOR(F.col("least").bitwiseAND(F.lit(0xFFFF)))
     prints = samples.groupBy("part", "place").agg(*[
         F.sort_array(F.collect_list(F.when(F.col("copy") == c, value))).alias(name) for c, name in enumerate(("plain", "changed"))])

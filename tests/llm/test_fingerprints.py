@@ -30,11 +30,21 @@ def check(docs):
     return errors
 
 
+def root_mean_square(errors):
+    return (sum(e * e for e, _ in errors) / len(errors)) ** 0.5
+
+
 def test_likeness_estimates_weighted_jaccard(sample):
     for docs in sample.values():
-        errors = [e for e, n in check(docs) if n > 1500]  # enough words for the slots to be contested
-        assert sum(e * e for e in errors) / len(errors) < 0.08 ** 2
-        assert abs(sum(errors) / len(errors)) < 0.03
+        errors = check(docs)
+        assert root_mean_square(errors) < 0.05 and abs(sum(e for e, _ in errors) / len(errors)) < 0.03
+
+
+def test_texts_with_one_frequent_word(documents):
+    """Made-up texts that share few words beside one word repeated up to 400 times."""
+    words = [f"{'abcdefgh'[:1 + i % 8]}{i}" for i in range(60)]
+    errors = check(documents(*[" ".join(words[i % 50:i % 50 + 3 + i % 8] + ["often"] * (1 + i * i * 7 % 400)) for i in range(120)]))
+    assert root_mean_square(errors) < 0.06 and max(abs(e) for e, _ in errors) < 0.25
 
 
 def test_small_and_empty_texts(documents):
