@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.plans import alerts, approx, audits, checks, customer_history, deliveries, gold, loads, reports
+from strata.plans import alerts, approx, audits, checks, customer_history, deliveries, gold, loads, reports, sales_months
 from strata.plans.gold import GoldModel, build_gold_model
 from strata.plans.silver import EXAMPLE_AS_OF, SILVER_TRANSFORMS, silver_from_sources
 from strata.sources import extracts
@@ -190,6 +190,11 @@ def dim_customer_history(spark: SparkSession, folder: str) -> DataFrame:
     return customer_history.extend_customer_history(read_deliveries(spark, folder), Warehouse(spark), AS_OF, rebuild=True)
 
 
+def refresh_sales_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every delivery to a sales table stored by order month; how the changed months moved."""
+    return sales_months.refresh_sales_months(read_deliveries(spark, folder), Warehouse(spark), AS_OF, rebuild=True)
+
+
 def delivery_quality_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Run the quality checks on every delivery; store the results and log alerts."""
     return alerts.check_deliveries(read_deliveries(spark, folder), Warehouse(spark), AS_OF)

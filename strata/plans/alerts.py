@@ -4,16 +4,14 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
-from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.functions.dates import int_date_problem
 from strata.operators import quality
 from strata.plans import checks
-from strata.plans.deliveries import DAY, delivered_rows, delivery_days
+from strata.plans.deliveries import DAY, delivered_rows, delivery_days, has_impossible_dates
 from strata.plans.gold import build_gold_model
 from strata.plans.silver import build_silver
 from strata.schemas import BRONZE
@@ -28,12 +26,6 @@ SALES_CHECKS = ("check_sales_date_order", "check_sales_amounts", "check_fact_ref
 log = logging.getLogger(__name__)
 
 
-def has_impossible_dates(bronze_sales: DataFrame) -> bool:
-    """Whether the silver sales load fails: eight digits that are no calendar date."""
-    bad = [F.coalesce(int_date_problem(c) == "not_a_date", F.lit(False)) for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")]
-    return not bronze_sales.filter(reduce(lambda a, b: a | b, bad)).isEmpty()
-
-
 def violations(bronze: dict[str, DataFrame], as_of: _dt.datetime) -> dict[str, int | None]:
     """Violations of each silver and gold check on one delivery; ``None`` for checks that can't run."""
     silver = build_silver(bronze, as_of)

@@ -3,8 +3,7 @@
 Silver checks look at keys, padding, code domains, ranges, date order and
 amount consistency; gold checks look at surrogate-key uniqueness and at fact
 rows whose keys have no dimension row.  Each function takes the layer's
-DataFrames and returns the offending rows or the domain listing.  The
-``*_SQL`` constants state each result in SQL over the bronze tables (DuckDB).
+DataFrames and returns the offending rows or the domain listing.
 """
 
 from __future__ import annotations

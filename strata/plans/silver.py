@@ -4,9 +4,6 @@ Each ``silver_*`` transform takes one bronze DataFrame and the run's
 ``as_of`` time and returns the silver rows, stamped with ``dwh_create_date``.
 Only the customer and product transforms shuffle (a deduplication and a
 version window); the other four are single map stages.
-
-The ``*_SQL`` constants state the same results in SQL over the bronze tables
-(DuckDB dialect); the tests compare both.
 """
 
 from __future__ import annotations
