@@ -8,8 +8,10 @@ from conftest import data_dir
 from strata import jobs
 from strata.plans import alerts
 from strata.plans.customer_history import STATE, TABLE, extend_customer_history
+from strata.plans.deliveries import delivered_rows
 from strata.plans.gold import dim_customers
 from strata.plans.silver import SILVER_TRANSFORMS
+from strata.schemas import BRONZE
 from strata.sources import extracts
 from strata.sources.tables import read_deliveries
 from strata.sources.warehouse import AUDIT, Warehouse
@@ -69,3 +71,11 @@ def test_alerts_tell_violations_and_checks_that_cannot_run(spark, caplog):
     assert found[JAN, "check_fact_references"] == (2, None, True) and found[FEB, "check_fact_references"] == (None, 2, True)
     assert found[FEB, "check_customer_key_unique"] == (0, 0, False)
     assert len(caplog.records) == sum(alert for _, _, alert in found.values())
+
+
+def test_lines_are_parsed_once_for_all_deliveries(spark, monkeypatch):
+    parsed = []
+    monkeypatch.setattr(alerts, "delivered_rows", lambda lines, table: parsed.append(table) or delivered_rows(lines, table))
+    people = {"crm/cust_info_1.csv": ["1,CU1,A,B,S,F,2024-01-01"]}
+    found = alerts.check_deliveries(delivered(spark, (JAN, people), (FEB, people), (MAR, people)), new_warehouse(spark, "qo_"), jobs.AS_OF)
+    assert found.count() == 57 and sorted(parsed) == sorted(BRONZE)
