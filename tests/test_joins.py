@@ -65,3 +65,10 @@ def test_a_common_key_is_split_over_tasks(spark, settings, tmp_path):
     assert all(found[i] == (1, None) for i in [*range(40, 51)])
     shares = [r[0] for r in joined.filter("id = 7").groupBy(F.spark_partition_id()).count().select("count").collect()]
     assert len(shares) > 4 and max(shares) < 3150 / 2
+
+
+def test_orders_are_paired_in_as_many_tasks_as_asked_for(spark):
+    items = spark.createDataFrame([(f"SO{i}", product) for i in range(40) for product in "ABC"], "order string, product string")
+    pairs = reports.order_pairs(items, tasks=37)
+    assert pairs.rdd.getNumPartitions() == 37
+    assert sorted(tuple(r) for r in pairs.groupBy("product_a", "product_b").count().collect()) == [("A", "B", 40), ("A", "C", 40), ("B", "C", 40)]
