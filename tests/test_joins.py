@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -67,6 +69,17 @@ def test_a_common_key_is_split_over_tasks(spark, settings, tmp_path):
     assert len(shares) > 4 and max(shares) < 3150 / 2
 
 
+def test_costs_of_a_day_are_looked_up_in_one_join(spark):
+    day = date(2024, 1, 5)
+    sales = spark.createDataFrame([("p1", day, 10, 2), ("P1 ", day, 5, 1), ("P1", day, None, 1), ("P2", day, 7, 1)],
+                                  "sls_prd_key string, sls_order_dt date, sls_sales int, sls_quantity int")
+    products = spark.createDataFrame([("P1", date(2024, 1, 1), None, 3), ("p1", date(2024, 1, 5), date(2024, 1, 5), 4), ("P2", date(2024, 2, 1), None, 1)],
+                                     "prd_key string, prd_start_dt date, prd_end_dt date, prd_cost int")
+    found = reports.product_margin_by_year(sales, products)
+    assert sorted(tuple(r) for r in found.collect()) == [("P1", 2024, 3, 2, 15, 12, 3), ("P2", 2024, 1, 0, None, None, None)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_orders_are_paired_in_as_many_tasks_as_asked_for(spark):
     items = spark.createDataFrame([(f"SO{i}", product) for i in range(40) for product in "ABC"], "order string, product string")
     pairs = reports.order_pairs(items, tasks=37)
