@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import ntz_literal
 from strata.functions.text import is_padded
-from strata.operators.model import bounded_broadcast
+from strata.operators.model import bounded_broadcast, broadcast_row_limit
+from strata.session import ensure_checkpoint_dir
 
 
 def check_unique(df: DataFrame, keys: Sequence[str], flag_null: bool = True,
@@ -115,15 +116,24 @@ def check_references(fact: DataFrame, links: Sequence[tuple[str, DataFrame, str]
     fact's own columns come back; each fact row at most once.
 
     Each dimension contributes only its distinct keys, broadcast when their
-    count is within the broadcast limit."""
+    count is within the broadcast limit.  Beyond it the fact's distinct keys go to the dimension
+    instead, and only those without a row there, normally few, come back to the fact.  Whole
+    fact rows are then not shuffled for the check."""
     out = fact
     flags = []
     for i, (fk, dim, dk) in enumerate(links):
-        flag = f"__found{i}"
-        keys = dim.select(F.col(dk).alias(f"__k{i}")).filter(F.col(f"__k{i}").isNotNull()).distinct()
-        keys = bounded_broadcast(keys.withColumn(flag, F.lit(True)))
-        out = out.join(keys, F.col(fk) == F.col(f"__k{i}"), "left").drop(f"__k{i}")
-        flags.append(F.col(flag).isNull())
+        key, flag = f"__k{i}", f"__found{i}"
+        keys = dim.select(F.col(dk).alias(key)).filter(F.col(key).isNotNull()).distinct()
+        known = keys.count()
+        if known > broadcast_row_limit(fact):
+            ensure_checkpoint_dir(fact.sparkSession)
+            used = fact.select(F.col(fk).alias(key)).filter(F.col(key).isNotNull()).distinct()
+            keys, known = used.join(keys, key, "left_anti").checkpoint(), None
+            flags.append(F.col(fk).isNull() | F.col(flag).isNotNull())
+        else:
+            flags.append(F.col(flag).isNull())
+        keys = bounded_broadcast(keys.withColumn(flag, F.lit(True)), known_rows=known)
+        out = out.join(keys, F.col(fk) == F.col(key), "left").drop(key)
     return out.filter(reduce(lambda a, b: a | b, flags)).select(*fact.columns)
 
 

@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from strata.operators import model
+from strata.operators import model, quality
 from strata.plans import audits, reports
 from strata.plans.gold import build_gold_model
 from strata.plans.silver import SILVER_TRANSFORMS
@@ -85,3 +85,12 @@ def test_orders_are_paired_in_as_many_tasks_as_asked_for(spark):
     pairs = reports.order_pairs(items, tasks=37)
     assert pairs.rdd.getNumPartitions() == 37
     assert sorted(tuple(r) for r in pairs.groupBy("product_a", "product_b").count().collect()) == [("A", "B", 40), ("A", "C", 40), ("B", "C", 40)]
+
+
+def test_references_to_a_large_dimension_leave_fact_rows_in_place(spark, settings):
+    settings(NO_BROADCAST | {model.BROADCAST_ROWS_CONF: "3"})
+    fact = spark.createDataFrame([("a", 1), ("b", 9), ("b", 9), ("c", None), ("d", 4)], "line string, k long")
+    dim = spark.createDataFrame([(i,) for i in (1, 2, 3, 4, 4, None)], "key long")
+    found = quality.check_references(fact, [("k", dim, "key")])
+    assert sorted((r.line, r.k) for r in found.collect()) == [("b", 9), ("b", 9), ("c", None)]
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
